@@ -20,7 +20,8 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "forumlens") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "forumlens",
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library expects.
 
     ``checkpoint_dir`` is only applied when the cluster has not named one already.
@@ -29,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
