@@ -1,12 +1,13 @@
-"""Word statistics: per-document bags of words and corpus-wide document/occurrence counts.
+"""Word statistics: corpus-wide document/occurrence counts and per-document bags of words.
 
-A document's bag is built inside its own row with higher-order functions (tokens sorted, runs
-of equal tokens counted), so no shuffle is needed to count words per document.  Corpus
-statistics then explode the bags into (word, n) entries and aggregate by word with map-side
-partial aggregation: one shuffle of partial counts, whatever the skew of common words.
+Corpus statistics need no per-document grouping: ``nentry`` counts every token occurrence
+and ``ndoc`` counts the distinct tokens of each document (``array_distinct`` inside the row),
+so both come from two native explodes aggregated once by word, with map-side partial
+aggregation.  Stop words are removed by an anti join with the small stop-word table, which
+the planner broadcasts by its size.
 
-Stop words come from the stop-word table as one array (a scalar subquery over a small table
-that does not grow with the data).
+A per-document bag (word -> count) is built inside the row: the tokens are sorted natively and
+runs of equal tokens are counted with array functions, so building bags needs no shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.text import word_tokens
 
-
 STOP_COLUMN = "__stop_words"
 
 
@@ -36,25 +36,36 @@ def stop_words_col() -> Column:
     return F.col(STOP_COLUMN)
 
 
-def word_bag(text: Column, stop_words: Column, min_length: int = 1,
-             extra_drop: Sequence[str] = ()) -> Column:
-    """array<struct<word: string, n: int>> of the kept tokens of ``text`` with their counts,
-    sorted by word.  Tokens in ``stop_words``, in ``extra_drop`` or shorter than
-    ``min_length`` characters are dropped.
+def word_entries(df: DataFrame, text: Column, group_cols: Sequence[str], stop_words: DataFrame,
+                 min_length: int = 1, extra_drop: Sequence[str] = ()) -> DataFrame:
+    """Rows (group..., word, d, e): one row with e = 1 per kept token occurrence and one row
+    with d = 1 per kept distinct token of each document."""
+    toks = df.select(*group_cols, word_tokens(text).alias("__t"))
+    occurrences = toks.select(*group_cols, F.explode("__t").alias("word"), F.lit(0).alias("d"), F.lit(1).alias("e"))
+    distinct = toks.select(*group_cols, F.explode(F.array_distinct("__t")).alias("word"),
+                           F.lit(1).alias("d"), F.lit(0).alias("e"))
+    rows = occurrences.unionByName(distinct)
+    if min_length > 1:
+        rows = rows.filter(F.length("word") >= min_length)
+    if extra_drop:
+        rows = rows.filter(~F.col("word").isin(*extra_drop))
+    return rows.join(stop_words.select("word").distinct(), "word", "left_anti")
 
-    The sorted token array is bound once per row with a one-element ``transform`` so the
-    run-length lambdas refer to a value, not to an expression evaluated again per token.
-    """
-    drop = F.array(*[F.lit(w) for w in extra_drop]) if extra_drop else None
 
-    def keep(w):
-        cond = ~F.array_contains(stop_words, w)
-        if min_length > 1:
-            cond = cond & (F.length(w) >= min_length)
-        if drop is not None:
-            cond = cond & ~F.array_contains(drop, w)
-        return cond
+def word_stats(entries: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Per (group, word): ndoc = documents holding the word, nentry = its occurrences."""
+    return (entries.groupBy(*group_cols, "word")
+            .agg(F.sum("d").cast("bigint").alias("ndoc"), F.sum("e").cast("bigint").alias("nentry")))
+
+
+def word_bag(text: Column, stop_words: Column, min_length: int = 1) -> Column:
+    """array<struct<word: string, n: int>> of the kept tokens of ``text`` with their counts,
+    sorted by word.  Tokens in ``stop_words`` or shorter than ``min_length`` are dropped.
 
+    Tokens are sorted natively; the sorted array is bound once per row through a one-element
+    ``transform`` so the run-length lambdas refer to a value rather than re-evaluating an
+    expression per token; stop words are checked once per distinct word.
+    """
     def runs(toks):
         size = F.size(toks)
         # 1-based positions where a run of equal tokens ends.
@@ -64,20 +75,11 @@ def word_bag(text: Column, stop_words: Column, min_length: int = 1,
             F.element_at(toks, e).alias("word"),
             (e - F.when(j == 0, F.lit(0)).otherwise(F.element_at(ends_v, j))).cast("int").alias("n")))), 1)
 
-    sorted_tokens = F.array_sort(F.filter(word_tokens(text), keep))
-    return F.element_at(F.transform(F.array(sorted_tokens), runs), 1)
-
-
-def bag_entries(df: DataFrame, bag_col: str, keep_cols: Sequence[str]) -> DataFrame:
-    """One row per (document, word) with its count ``n``."""
-    return (df.select(*keep_cols, F.explode(bag_col).alias("__e"))
-              .select(*keep_cols, F.col("__e.word").alias("word"), F.col("__e.n").alias("n")))
-
-
-def word_stats(entries: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Per (group, word): ndoc = documents holding the word, nentry = its occurrences.
+    def keep(entry):
+        cond = ~F.array_contains(stop_words, entry["word"])
+        if min_length > 1:
+            cond = cond & (F.length(entry["word"]) >= min_length)
+        return cond
 
-    ``entries`` holds one row per (document, word) as produced by :func:`bag_entries`.
-    """
-    return (entries.groupBy(*group_cols, "word")
-            .agg(F.count(F.lit(1)).alias("ndoc"), F.sum("n").cast("bigint").alias("nentry")))
+    sorted_tokens = F.sort_array(word_tokens(text))
+    return F.filter(F.element_at(F.transform(F.array(sorted_tokens), runs), 1), keep)

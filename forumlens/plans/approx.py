@@ -10,15 +10,12 @@ above the threshold and no word above it is missed, without a full word-frequenc
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions.timefmt import utc_date
 from forumlens.operators.scope import snapshot_scopes, with_all_period
-from forumlens.operators.words import bag_entries, stop_words_col, with_stop_words, word_bag
+from forumlens.operators.words import word_entries
 from forumlens.plans.text_stats import MIN_WORD_LENGTH
 from forumlens.sources.tables import load_tables
 
@@ -70,24 +67,33 @@ def approx_point_quantiles(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 
 def _local_heavy_words(share: float):
+    """Per task: exact counts of the task's own tokens (Arrow hash counts), keeping the words
+    at or above ``share`` of the task's tokens."""
     def propose(batches):
-        counts: Counter = Counter()
-        for pdf in batches:
-            counts.update(pdf.groupby("word")["n"].sum().to_dict())
-        total = sum(counts.values())
-        words = [w for w, c in counts.items() if c >= share * total] if total else []
-        yield pd.DataFrame({"word": pd.Series(words, dtype="object")})
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        parts = []
+        for batch in batches:
+            if batch.num_rows:
+                vc = pc.value_counts(batch.column(0))
+                parts.append(pa.table({"word": vc.field("values"), "n": vc.field("counts")}))
+        if not parts:
+            return
+        table = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")])
+        total = pc.sum(table["n_sum"]).as_py() or 0
+        keep = table.filter(pc.greater_equal(table["n_sum"], share * total))
+        yield pa.RecordBatch.from_arrays([keep["word"].combine_chunks()], names=["word"])
     return propose
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Words holding at least ``share`` of all kept comment tokens, with their counts."""
     t = load_tables(spark, data_dir)
-    docs = with_stop_words(t.comments, t.stop_words).select(
-        word_bag(F.col("content"), stop_words_col(), MIN_WORD_LENGTH).alias("bag"))
-    entries = bag_entries(docs, "bag", [])
-    candidates = entries.mapInPandas(_local_heavy_words(share), "word string").distinct()
-    total = entries.select(F.sum("n")).scalar()
-    counted = (entries.join(candidates, "word", "left_semi").groupBy("word")
-               .agg(F.sum("n").cast("bigint").alias("nentry_estimate")))
+    tokens = (word_entries(t.comments, F.col("content"), [], t.stop_words, MIN_WORD_LENGTH)
+              .filter(F.col("e") == 1).select("word"))
+    candidates = tokens.mapInArrow(_local_heavy_words(share), "word string").distinct()
+    total = tokens.select(F.count(F.lit(1))).scalar()
+    counted = (tokens.join(candidates, "word", "left_semi").groupBy("word")
+               .agg(F.count(F.lit(1)).cast("bigint").alias("nentry_estimate")))
     return counted.filter(F.col("nentry_estimate") >= F.lit(share) * total)

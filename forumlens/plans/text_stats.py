@@ -14,7 +14,7 @@ from forumlens.functions.text import TITLE_NOISE_WORDS
 from forumlens.functions.timefmt import utc_date
 from forumlens.operators.ranking import top_n_per_group
 from forumlens.operators.scope import check_count
-from forumlens.operators.words import bag_entries, stop_words_col, with_stop_words, word_bag, word_stats
+from forumlens.operators.words import stop_words_col, with_stop_words, word_bag, word_entries, word_stats
 from forumlens.plans.oracle_sql import SCOPES_CTE
 from forumlens.plans.period_stats import comments_by_period, posts_by_period
 from forumlens.session import scratch_path
@@ -33,25 +33,22 @@ def comment_words(spark: SparkSession, data_dir: str, n: int = 1, as_of=None) ->
     """Most frequent words in comments with document and occurrence counts, per period."""
     check_count(n)
     t = load_tables(spark, data_dir)
-    docs = with_stop_words(comments_by_period(t, as_of), t.stop_words).select(
-        "period", "id", word_bag(F.col("content"), stop_words_col(), MIN_WORD_LENGTH).alias("bag"))
-    return _top_words(word_stats(bag_entries(docs, "bag", ["period"]), ["period"]), "period", n)
+    entries = word_entries(comments_by_period(t, as_of), F.col("content"), ["period"], t.stop_words, MIN_WORD_LENGTH)
+    return _top_words(word_stats(entries, ["period"]), "period", n)
 
 
 def title_words(spark: SparkSession, data_dir: str, n: int = 1, as_of=None) -> DataFrame:
     """Most frequent words in post titles, per period (ask, hn and show are dropped too)."""
     check_count(n)
     t = load_tables(spark, data_dir)
-    docs = with_stop_words(posts_by_period(t, as_of), t.stop_words).select(
-        "period", "id", word_bag(F.col("title"), stop_words_col(), MIN_WORD_LENGTH, TITLE_NOISE_WORDS).alias("bag"))
-    return _top_words(word_stats(bag_entries(docs, "bag", ["period"]), ["period"]), "period", n)
+    entries = word_entries(posts_by_period(t, as_of), F.col("title"), ["period"], t.stop_words, MIN_WORD_LENGTH,
+                           TITLE_NOISE_WORDS)
+    return _top_words(word_stats(entries, ["period"]), "period", n)
 
 
 def comment_word_stats_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    docs = with_stop_words(t.comments, t.stop_words).select(
-        word_bag(F.col("content"), stop_words_col(), MIN_WORD_LENGTH).alias("bag"))
-    return word_stats(bag_entries(docs, "bag", []))
+    return word_stats(word_entries(t.comments, F.col("content"), [], t.stop_words, MIN_WORD_LENGTH))
 
 
 def comment_word_stats(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -74,10 +71,9 @@ def comment_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n (default ten) most used comment words of each UTC day."""
     t = load_tables(spark, data_dir)
-    docs = with_stop_words(t.comments, t.stop_words).select(
-        utc_date(F.col("created")).alias("day"),
-        word_bag(F.col("content"), stop_words_col(), MIN_WORD_LENGTH).alias("bag"))
-    return _top_words(word_stats(bag_entries(docs, "bag", ["day"]), ["day"]), "day", n)
+    days = t.comments.select(utc_date(F.col("created")).alias("day"), "content")
+    entries = word_entries(days, F.col("content"), ["day"], t.stop_words, MIN_WORD_LENGTH)
+    return _top_words(word_stats(entries, ["day"]), "day", n)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from forumlens.functions.timefmt import MICROS_PER_HOUR, utc_hour
 from forumlens.operators.extract import extract_posts
-from forumlens.operators.words import word_bag
+from forumlens.operators.words import word_entries, word_stats
 from forumlens.plans.ingest import good_pages
 from forumlens.plans.text_stats import MIN_WORD_LENGTH
 from forumlens.session import scratch_path
@@ -171,13 +171,9 @@ def run_comment_word_counts(spark: SparkSession, source: str, stop_words: DataFr
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Per clock hour of writing and word: comments holding the word and its occurrences."""
     comments = table_stream(spark, source, "comments", max_files_per_trigger)
-    no_stop = F.array().cast("array<string>")
-    entries = (comments.select(utc_hour(F.col("created")).alias("window_start"),
-                               F.explode(word_bag(F.col("content"), no_stop, MIN_WORD_LENGTH)).alias("e"))
-               .select("window_start", F.col("e.word").alias("word"), F.col("e.n").alias("n"))
-               .join(stop_words.select("word").distinct(), "word", "left_anti"))
-    counts = entries.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("ndoc"),
-                                                         F.sum("n").cast("bigint").alias("nentry"))
+    hours = comments.select(utc_hour(F.col("created")).alias("window_start"), "content")
+    entries = word_entries(hours, F.col("content"), ["window_start"], stop_words, MIN_WORD_LENGTH)
+    counts = word_stats(entries, ["window_start"])
     return _keyed(spark, counts, WORD_SCHEMA, ["window_start", "word"], state_root)
 
 
