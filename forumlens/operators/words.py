@@ -6,8 +6,8 @@ so both come from two native explodes aggregated once by word, with map-side par
 aggregation.  Stop words are removed by an anti join with the small stop-word table, which
 the planner broadcasts by its size.
 
-A per-document bag (word -> count) is built inside the row: the tokens are sorted natively and
-runs of equal tokens are counted with array functions, so building bags needs no shuffle.
+Per-document bags (word -> count) group token counts by (document, word) and then by
+document; both groupings are keyed by unique document ids, so no key is hot.
 """
 
 from __future__ import annotations
@@ -19,23 +19,6 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.text import word_tokens
 
-STOP_COLUMN = "__stop_words"
-
-
-def with_stop_words(df: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``df`` plus a column holding the stop-word list as one array.
-
-    The array is a scalar subquery over the small stop-word table (evaluated once); it sits in
-    its own column because subqueries cannot appear inside the lambdas of :func:`word_bag`.
-    """
-    words = stop_words.select(F.coalesce(F.collect_set("word"), F.array().cast("array<string>"))).scalar()
-    return df.withColumn(STOP_COLUMN, words)
-
-
-def stop_words_col() -> Column:
-    return F.col(STOP_COLUMN)
-
-
 def word_entries(df: DataFrame, text: Column, group_cols: Sequence[str], stop_words: DataFrame,
                  min_length: int = 1, extra_drop: Sequence[str] = ()) -> DataFrame:
     """Rows (group..., word, d, e): one row with e = 1 per kept token occurrence and one row
@@ -58,28 +41,18 @@ def word_stats(entries: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
             .agg(F.sum("d").cast("bigint").alias("ndoc"), F.sum("e").cast("bigint").alias("nentry")))
 
 
-def word_bag(text: Column, stop_words: Column, min_length: int = 1) -> Column:
-    """array<struct<word: string, n: int>> of the kept tokens of ``text`` with their counts,
-    sorted by word.  Tokens in ``stop_words`` or shorter than ``min_length`` are dropped.
+def word_bags(df: DataFrame, id_col: str, text: Column, stop_words: DataFrame) -> DataFrame:
+    """(id, word_counts, n_tokens) per document: the document's tokens without stop words
+    (short tokens kept) mapped to their counts; an empty map when none remain.
 
-    Tokens are sorted natively; the sorted array is bound once per row through a one-element
-    ``transform`` so the run-length lambdas refer to a value rather than re-evaluating an
-    expression per token; stop words are checked once per distinct word.
+    Counts per (document, word) are partially aggregated where the document's tokens are;
+    documents without kept tokens come back through a left join from the document ids.
     """
-    def runs(toks):
-        size = F.size(toks)
-        # 1-based positions where a run of equal tokens ends.
-        ends = F.filter(F.sequence(F.lit(1), F.greatest(size, F.lit(1))),
-                        lambda i: (i <= size) & ((i == size) | (F.element_at(toks, i) != F.try_element_at(toks, i + 1))))
-        return F.element_at(F.transform(F.array(ends), lambda ends_v: F.transform(ends_v, lambda e, j: F.struct(
-            F.element_at(toks, e).alias("word"),
-            (e - F.when(j == 0, F.lit(0)).otherwise(F.element_at(ends_v, j))).cast("int").alias("n")))), 1)
-
-    def keep(entry):
-        cond = ~F.array_contains(stop_words, entry["word"])
-        if min_length > 1:
-            cond = cond & (F.length(entry["word"]) >= min_length)
-        return cond
-
-    sorted_tokens = F.sort_array(word_tokens(text))
-    return F.filter(F.element_at(F.transform(F.array(sorted_tokens), runs), 1), keep)
+    toks = (df.select(id_col, F.explode(word_tokens(text)).alias("word"))
+            .join(stop_words.select("word").distinct(), "word", "left_anti"))
+    bags = (toks.groupBy(id_col, "word").agg(F.count(F.lit(1)).cast("int").alias("n"))
+            .groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("word_counts"),
+                                 F.sum("n").cast("int").alias("n_tokens")))
+    return (df.select(id_col).join(bags, id_col, "left")
+            .select(id_col, F.coalesce("word_counts", F.create_map().cast("map<string,int>")).alias("word_counts"),
+                    F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")))

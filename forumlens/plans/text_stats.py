@@ -14,7 +14,7 @@ from forumlens.functions.text import TITLE_NOISE_WORDS
 from forumlens.functions.timefmt import utc_date
 from forumlens.operators.ranking import top_n_per_group
 from forumlens.operators.scope import check_count
-from forumlens.operators.words import stop_words_col, with_stop_words, word_bag, word_entries, word_stats
+from forumlens.operators.words import word_bags, word_entries, word_stats
 from forumlens.plans.oracle_sql import SCOPES_CTE
 from forumlens.plans.period_stats import comments_by_period, posts_by_period
 from forumlens.session import scratch_path
@@ -61,11 +61,7 @@ def comment_word_stats(spark: SparkSession, data_dir: str, out_path: str | None
 def comment_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comment, its words (stop words dropped, short tokens kept) and their counts."""
     t = load_tables(spark, data_dir)
-    bag = word_bag(F.col("content"), stop_words_col(), 1)
-    return (with_stop_words(t.comments, t.stop_words).select("id", bag.alias("bag"))
-            .select("id",
-                    F.map_from_entries("bag").alias("word_counts"),
-                    F.aggregate("bag", F.lit(0), lambda acc, e: acc + e["n"]).alias("n_tokens")))
+    return word_bags(t.comments, "id", F.col("content"), t.stop_words)
 
 
 def daily_top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
