@@ -227,3 +227,62 @@ FROM o WINDOW w AS (PARTITION BY post_id ORDER BY created, feed_id)"""
 POST_COMMENTS_ORDERED_SQL = """
 SELECT post_id, count(*) AS n_comments, list(id ORDER BY created, id) AS comment_ids
 FROM comments WHERE post_id IN (SELECT id FROM posts) GROUP BY post_id"""
+
+
+def thread_comment_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment of an existing post with its 1-based place in the thread's order of
+    creation (created, then id): the row form of post_comments_ordered, for threads of any size.
+
+    Rows are range-partitioned on (post_id, created, id), so a huge thread is spread over
+    several tasks; each task numbers its own rows of a thread, and a prefix sum over the
+    per-task counts of that thread (one row per task) gives each task's offset.
+    """
+    from pyspark.sql import Window
+
+    t = load_tables(spark, data_dir)
+    rows = (t.comments.select("post_id", "id", "created")
+            .join(t.posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
+            .repartitionByRange("post_id", "created", "id")
+            .withColumn("__part", F.spark_partition_id()))
+    local = rows.withColumn("__local", F.row_number().over(
+        Window.partitionBy("__part", "post_id").orderBy("created", "id")))
+    counts = rows.groupBy("post_id", "__part").agg(F.count(F.lit(1)).alias("__k"))
+    before = Window.partitionBy("post_id").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("post_id", "__part", F.coalesce(F.sum("__k").over(before), F.lit(0)).alias("__off"))
+    return (local.join(offsets, ["post_id", "__part"])
+            .select("post_id", F.col("id").alias("comment_id"), "created",
+                    (F.col("__off") + F.col("__local")).cast("bigint").alias("seq")))
+
+
+def post_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every distinct post observation after the first: points and comments gained per
+    hour since the post's previous observation (snapshots ordered by created, then feed_id)."""
+    from pyspark.sql import Window
+
+    obs = timed_observations(load_tables(spark, data_dir))
+    w = Window.partitionBy("post_id").orderBy("created", "feed_id")
+    hours = (F.unix_micros("created") - F.unix_micros(F.lag("created").over(w))) / F.lit(3_600_000_000)
+    return (obs.select("post_id", "feed_id", "created",
+                       (F.col("point_count") - F.lag("point_count").over(w)).alias("points_gained"),
+                       (F.col("comment_count") - F.lag("comment_count").over(w)).alias("comments_gained"),
+                       hours.alias("hours"))
+            .filter(F.col("hours").isNotNull())
+            .select("post_id", "feed_id", "created", "points_gained", "comments_gained", "hours",
+                    F.when(F.col("hours") > 0, F.col("points_gained") / F.col("hours")).alias("points_per_hour"),
+                    F.when(F.col("hours") > 0, F.col("comments_gained") / F.col("hours")).alias("comments_per_hour")))
+
+
+THREAD_COMMENT_SEQUENCE_SQL = """
+SELECT post_id, id AS comment_id, created, row_number() OVER (PARTITION BY post_id ORDER BY created, id) AS seq
+FROM comments WHERE post_id IN (SELECT id FROM posts)"""
+
+POST_VELOCITY_SQL = """
+WITH o AS (SELECT DISTINCT fp.*, f.created FROM feed_posts fp JOIN feeds f ON f.feed_id = fp.feed_id),
+d AS (SELECT post_id, feed_id, created, point_count - lag(point_count) OVER w AS points_gained,
+             comment_count - lag(comment_count) OVER w AS comments_gained,
+             (epoch_us(created) - epoch_us(lag(created) OVER w)) / 3600000000 AS hours
+      FROM o WINDOW w AS (PARTITION BY post_id ORDER BY created, feed_id))
+SELECT post_id, feed_id, created, points_gained, comments_gained, hours,
+       CASE WHEN hours > 0 THEN points_gained / hours END AS points_per_hour,
+       CASE WHEN hours > 0 THEN comments_gained / hours END AS comments_per_hour
+FROM d WHERE hours IS NOT NULL"""

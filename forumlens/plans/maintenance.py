@@ -27,14 +27,16 @@ def _rule(name: str, count_col) -> F.Column:
 
 
 def _observation_rules(obs: DataFrame, key: list[str], prefix: str) -> DataFrame:
+    """Repeats (rows minus distinct rows) and key conflicts (distinct rows sharing their key
+    with another distinct row), as two one-row scalar subqueries."""
     distinct = obs.distinct()
-    per_key = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
-    repeated = obs.select(F.count(F.lit(1)).alias("rows")).crossJoin(
-        distinct.select(F.count(F.lit(1)).alias("distinct_rows")))
-    conflict = per_key.select(F.sum(F.when(F.col("__n") > 1, F.col("__n")).otherwise(0)).alias("c"))
-    return (repeated.crossJoin(conflict)
-            .select(F.inline(F.array(_rule(f"{prefix}_repeated", F.col("rows") - F.col("distinct_rows")),
-                                     _rule(f"{prefix}_key_conflict", F.coalesce(F.col("c"), F.lit(0)))))))
+    rows = obs.select(F.count(F.lit(1))).scalar()
+    distinct_rows = distinct.select(F.count(F.lit(1))).scalar()
+    conflicts = (distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
+                 .select(F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0))).scalar())
+    return obs.sparkSession.range(1).select(F.inline(F.array(
+        _rule(f"{prefix}_repeated", rows - distinct_rows),
+        _rule(f"{prefix}_key_conflict", conflicts))))
 
 
 def _orphans(rows: DataFrame, col: str, ref: DataFrame, ref_col: str, name: str) -> DataFrame:

@@ -50,3 +50,12 @@ def test_lookup_comment_returns_latest_observation(spark, sf001):
     assert len(rows) == 1 and rows[0].asDict() == latest[some_id].asDict()
     assert en.lookup_comment(spark, sf001, -5).count() == 0
     assert en.lookup_comment(spark, sf001).count() == 1
+
+
+@pytest.mark.parametrize("query,sql", [(en.thread_comment_sequence, en.THREAD_COMMENT_SEQUENCE_SQL),
+                                       (en.post_velocity, en.POST_VELOCITY_SQL)],
+                         ids=["thread_comment_sequence", "post_velocity"])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_added_queries_match_reference_sql(spark, request, which, query, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(query(spark, data_dir), data_dir, sql)
