@@ -4,7 +4,7 @@ A period is not a time predicate on entities but a set of feeds:
 
 * ``hour``: the single feed with the greatest (created, feed_id), however old;
 * ``day`` / ``week``: feeds created at or after ``as_of`` minus 1 / 7 days, or the hour feed
-  when none qualify;
+  when none qualify (only possible with an explicit ``as_of``);
 * ``all``: no restriction at all (statistics skip the feed join entirely).
 
 ``as_of`` defaults to the greatest ``feeds.created``.  The feeds table is small and does not
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PERIODS = ("hour", "day", "week", "all")
@@ -38,9 +38,9 @@ def check_count(n: int, low: int = 1, high: int = 100) -> int:
     return n
 
 
-def _as_of_column(feeds: DataFrame, as_of) -> Column:
+def _as_of_literal(as_of) -> Column | None:
     if as_of is None:
-        return feeds.select(F.max("created")).scalar()
+        return None
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, (dt.datetime, str)):
@@ -51,14 +51,20 @@ def _as_of_column(feeds: DataFrame, as_of) -> Column:
 def snapshot_scopes(feeds: DataFrame, as_of=None, periods=SCOPED_PERIODS) -> DataFrame:
     """Rows (period, feed_id, created) for the scoped periods; ``all`` has no rows.
 
-    Everything is one lazy plan: the bounds are scalar subqueries over the feeds table, so no
-    action runs before the caller's own.
+    One pass over the feeds table: a window over all feeds (a few thousand rows at most, the
+    table does not grow with the data) gives the greatest created and the latest feed, and
+    each feed is tagged with every period it belongs to.
     """
-    as_of_col = _as_of_column(feeds, as_of)
-    latest = feeds.select(F.max(F.struct("created", "feed_id"))).scalar()
-    max_created = feeds.select(F.max("created")).scalar()
-    is_latest = F.struct("created", "feed_id") == latest
-    parts = []
+    everything = Window.partitionBy()
+    bounds = feeds.select(
+        "feed_id", "created",
+        F.max("created").over(everything).alias("__max_created"),
+        F.max(F.struct("created", "feed_id")).over(everything).alias("__latest"))
+    as_of_col = _as_of_literal(as_of)
+    if as_of_col is None:
+        as_of_col = F.col("__max_created")
+    is_latest = F.struct("created", "feed_id") == F.col("__latest")
+    tags = []
     for period in periods:
         check_period(period)
         if period == "all":
@@ -67,12 +73,9 @@ def snapshot_scopes(feeds: DataFrame, as_of=None, periods=SCOPED_PERIODS) -> Dat
             cond = is_latest
         else:
             cutoff = as_of_col - F.make_dt_interval(F.lit(PERIOD_DAYS[period]))
-            cond = (F.col("created") >= cutoff) | ((max_created < cutoff) & is_latest)
-        parts.append(feeds.filter(cond).select(F.lit(period).alias("period"), "feed_id", "created"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            cond = (F.col("created") >= cutoff) | ((F.col("__max_created") < cutoff) & is_latest)
+        tags.append(F.when(cond, F.lit(period)))
+    return (bounds.select(F.explode(F.array_compact(F.array(*tags))).alias("period"), "feed_id", "created"))
 
 
 def period_frame(spark: SparkSession, periods=PERIODS) -> DataFrame:
