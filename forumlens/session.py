@@ -41,14 +41,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs that cut lineage, write intermediate tables or keep streaming state put them below
-    this folder, never in a machine-local temporary folder.
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  When a session names
+    none, a ``_checkpoints`` folder inside the session's warehouse folder (the cluster's
+    shared table location) is used and set as the checkpoint folder, never a machine-local
+    temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
