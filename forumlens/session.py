@@ -16,6 +16,12 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Keyed streaming state (latest version per post, first version per page or post) grows with
+    # the data; RocksDB keeps it on local disk of each executor instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Let adaptive execution size shuffle partitions (about 128 MB each) and split skewed ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 
