@@ -32,7 +32,7 @@ def statistic_frames(spark: SparkSession, data_dir: str, n: int = RANKED_SIZE) -
         "average_point_count": ps.average_point_count(spark, data_dir),
         "comments_highest_word_count": ps.comments_highest_word_count(spark, data_dir, n),
         "comment_words": ts.comment_words(spark, data_dir, n),
-        "deepest_comment_tree": th.deepest_comment_tree(spark, data_dir),
+        "deepest_comment_tree": _deepest_with_tree(spark, data_dir),
         "posts_highest_comment_count": ps.posts_highest_comment_count(spark, data_dir, n),
         "posts_highest_point_count": ps.posts_highest_point_count(spark, data_dir, n),
         "post_types": ps.post_types(spark, data_dir),
@@ -45,6 +45,15 @@ def statistic_frames(spark: SparkSession, data_dir: str, n: int = RANKED_SIZE) -
     }
 
 
+def _deepest_with_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest chain of each period with the chain rendered as nested JSON as well."""
+    from forumlens.sources.tables import load_tables
+
+    deepest = th.deepest_comment_tree(spark, data_dir)
+    trees = th.chain_tree_json(deepest.select("period", "chain"), load_tables(spark, data_dir).comments)
+    return deepest.join(trees, "period", "left")
+
+
 def _render(df: DataFrame) -> DataFrame:
     """Timestamps as HTTP dates, everything else as is."""
     cols = [http_date(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)

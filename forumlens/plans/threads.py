@@ -117,3 +117,25 @@ def thread_json(spark: SparkSession, data_dir: str, post_id: int | None = None)
             .select("post_id", "n_comments",
                     F.concat(F.lit("["), F.array_join(F.transform("__p", lambda e: e["__piece"]), ""),
                              F.expr("repeat(']}', element_at(__p, -1).depth + 1)"), F.lit("]")).alias("thread")))
+
+
+def chain_tree_json(chains: DataFrame, comments: DataFrame) -> DataFrame:
+    """(period, comment_tree): each period's reply chain as nested JSON, folded from the leaf
+    outward so the top-level comment holds its reply under ``child_comment``, and so on down.
+
+    A chain is bounded by the depth of the thread, so gathering one chain's comments is small.
+    """
+    from forumlens.functions.timefmt import http_date
+
+    steps = chains.select("period", F.posexplode("chain").alias("pos", "cid"))
+    detail = comments.select(F.col("id").alias("cid"), "content", http_date(F.col("created")).alias("created"),
+                             "username")
+    nodes = steps.join(detail, "cid").select(
+        "period", "pos", F.to_json(F.struct(F.col("cid").alias("id"), "content", "created", "username")).alias("j"))
+    folded = F.aggregate(
+        F.reverse(F.transform("__nodes", lambda e: e["j"])), F.lit(None).cast("string"),
+        lambda acc, j: F.concat(F.substring(j, F.lit(1), F.length(j) - 1),
+                                F.when(acc.isNull(), F.lit("")).otherwise(F.concat(F.lit(',"child_comment":'), acc)),
+                                F.lit("}")))
+    return (nodes.groupBy("period").agg(F.sort_array(F.collect_list(F.struct("pos", "j"))).alias("__nodes"))
+            .select("period", folded.alias("comment_tree")))

@@ -17,6 +17,12 @@ def test_stats_json_export_documents(spark, sf0001):
     assert [d["position"] for d in top] == list(range(1, len(top) + 1))
     assert all(HTTP_DATE.match(d["created"]) for d in top)
     assert docs[("average_point_count", "week")][0]["average"] is not None
+    deepest = docs[("deepest_comment_tree", "all")][0]
+    node, depth = json.loads(deepest["comment_tree"]), 1
+    assert node["id"] == deepest["chain"][0]
+    while "child_comment" in node:
+        node, depth = node["child_comment"], depth + 1
+    assert node["id"] == deepest["comment_id"] and depth == len(deepest["chain"])
 
 
 def test_precomputed_files_serve_same_answers(spark, sf0001):
