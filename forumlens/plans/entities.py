@@ -239,11 +239,17 @@ def thread_comment_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
+    from forumlens.session import checkpoint_root
+
+    checkpoint_root(spark)
     t = load_tables(spark, data_dir)
+    # The task number of a row depends on sampled range bounds, so the numbered rows are
+    # checkpointed: a recomputation after a lost executor cannot move a row to another task.
     rows = (t.comments.select("post_id", "id", "created")
             .join(t.posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
             .repartitionByRange("post_id", "created", "id")
-            .withColumn("__part", F.spark_partition_id()))
+            .withColumn("__part", F.spark_partition_id())
+            .checkpoint())
     local = rows.withColumn("__local", F.row_number().over(
         Window.partitionBy("__part", "post_id").orderBy("created", "id")))
     counts = rows.groupBy("post_id", "__part").agg(F.count(F.lit(1)).alias("__k"))
