@@ -24,24 +24,29 @@ RANKED_SIZE = 100
 FALLBACK_STATS = ("comment_words", "post_types", "posts_highest_comment_count", "users_most_comments")
 
 
-def statistic_frames(spark: SparkSession, data_dir: str, n: int = RANKED_SIZE) -> dict[str, DataFrame]:
+def statistic_builders(n: int = RANKED_SIZE) -> dict:
+    """Name -> function of (spark, data_dir) building that statistic for all periods.
+
+    Builders rather than frames, since some statistics (the deepest chain) run jobs while
+    they are built and should only run when asked for.
+    """
     return {
-        "average_comment_count": ps.average_comment_count(spark, data_dir),
-        "average_comment_tree_depth": ps.average_comment_tree_depth(spark, data_dir),
-        "average_comment_word_count": ps.average_comment_word_count(spark, data_dir),
-        "average_point_count": ps.average_point_count(spark, data_dir),
-        "comments_highest_word_count": ps.comments_highest_word_count(spark, data_dir, n),
-        "comment_words": ts.comment_words(spark, data_dir, n),
-        "deepest_comment_tree": _deepest_with_tree(spark, data_dir),
-        "posts_highest_comment_count": ps.posts_highest_comment_count(spark, data_dir, n),
-        "posts_highest_point_count": ps.posts_highest_point_count(spark, data_dir, n),
-        "post_types": ps.post_types(spark, data_dir),
-        "title_words": ts.title_words(spark, data_dir, n),
-        "top_posts": ps.top_posts(spark, data_dir, n),
-        "top_websites": ps.top_websites(spark, data_dir, n),
-        "users_most_comments": ps.users_most_comments(spark, data_dir, n),
-        "users_most_posts": ps.users_most_posts(spark, data_dir, n),
-        "users_most_words": ps.users_most_words(spark, data_dir, n),
+        "average_comment_count": ps.average_comment_count,
+        "average_comment_tree_depth": ps.average_comment_tree_depth,
+        "average_comment_word_count": ps.average_comment_word_count,
+        "average_point_count": ps.average_point_count,
+        "comments_highest_word_count": lambda s, d: ps.comments_highest_word_count(s, d, n),
+        "comment_words": lambda s, d: ts.comment_words(s, d, n),
+        "deepest_comment_tree": _deepest_with_tree,
+        "posts_highest_comment_count": lambda s, d: ps.posts_highest_comment_count(s, d, n),
+        "posts_highest_point_count": lambda s, d: ps.posts_highest_point_count(s, d, n),
+        "post_types": ps.post_types,
+        "title_words": lambda s, d: ts.title_words(s, d, n),
+        "top_posts": lambda s, d: ps.top_posts(s, d, n),
+        "top_websites": lambda s, d: ps.top_websites(s, d, n),
+        "users_most_comments": lambda s, d: ps.users_most_comments(s, d, n),
+        "users_most_posts": lambda s, d: ps.users_most_posts(s, d, n),
+        "users_most_words": lambda s, d: ps.users_most_words(s, d, n),
     }
 
 
@@ -73,8 +78,7 @@ def _documents(name: str, df: DataFrame) -> DataFrame:
 
 
 def stats_documents(spark: SparkSession, data_dir: str, n: int = RANKED_SIZE) -> DataFrame:
-    frames = statistic_frames(spark, data_dir, n)
-    docs = [_documents(name, df) for name, df in frames.items()]
+    docs = [_documents(name, build(spark, data_dir)) for name, build in statistic_builders(n).items()]
     out = docs[0]
     for d in docs[1:]:
         out = out.unionByName(d)
@@ -92,9 +96,9 @@ def stats_json_export(spark: SparkSession, data_dir: str, out_path: str | None =
 def write_precomputed(spark: SparkSession, data_dir: str, folder: str, n: int = RANKED_SIZE) -> None:
     """Write ``<folder>/<period>_<stat>.json`` (a JSON array per file, best first) for the four
     statistics that can be served without tables."""
-    frames = statistic_frames(spark, data_dir, n)
+    builders = statistic_builders(n)
     for stat in FALLBACK_STATS:
-        docs = _documents(stat, frames[stat]).select("period", "document").cache()
+        docs = _documents(stat, builders[stat](spark, data_dir)).select("period", "document").cache()
         for period in PERIODS:
             (docs.filter(F.col("period") == period).select(F.col("document").alias("value"))
              .coalesce(1).write.mode("overwrite").text(f"{folder}/{period}_{stat}.json"))

@@ -12,7 +12,7 @@ HTTP_DATE = re.compile(r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), \d{2} (Jan|Feb|Mar|Apr|
 def test_stats_json_export_documents(spark, sf0001):
     docs = {(r["statistic"], r["period"]): json.loads(r["document"])
             for r in ex.stats_json_export(spark, sf0001).collect()}
-    assert {s for s, _ in docs} == set(ex.statistic_frames(spark, sf0001))
+    assert {s for s, _ in docs} == set(ex.statistic_builders())
     top = docs[("posts_highest_comment_count", "all")]
     assert [d["position"] for d in top] == list(range(1, len(top) + 1))
     assert all(HTTP_DATE.match(d["created"]) for d in top)
