@@ -32,10 +32,15 @@ OBSERVATION_STORE = T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("post_id", T.LongType()),
     T.StructField("comment_count", T.IntegerType()), T.StructField("feed_rank", T.IntegerType()),
     T.StructField("point_count", T.IntegerType()), T.StructField("created", T.TimestampType()),
-    T.StructField("hour", T.TimestampType()),
+    T.StructField("hour", T.TimestampType()), T.StructField("hour_key", T.LongType()),
 ])
 
 
+def _hour_key(hour):
+    """Hours since the epoch: the store's partition key (an integer folder name)."""
+    return F.floor(F.unix_micros(hour) / MICROS_PER_HOUR).cast("bigint")
+
+
 def _hours(n: int):
     return F.make_dt_interval(F.lit(0), F.lit(n))
 
@@ -43,14 +48,26 @@ def _hours(n: int):
 # ---------------------------------------------------------------------------------------------
 # Observation statistics: hourly tumbling windows and trailing day / week windows
 
-def _store_new_observations(batch: DataFrame, feeds: DataFrame, store: EpochStore, epoch: int) -> DataFrame:
-    """Append this batch's observations not seen before (repeats count once); returns them."""
-    fresh = (batch.dropDuplicates(["feed_id", "post_id"])
+def _observation_store(spark: SparkSession, state_root: str) -> EpochStore:
+    return EpochStore(spark, f"{state_root}/observations", OBSERVATION_STORE, ("hour_key",))
+
+
+def _store_new_observations(batch: DataFrame, feeds: DataFrame, store: EpochStore, epoch: int):
+    """Append this batch's observations not seen before (repeats count once).
+
+    Returns (new rows, hour keys of the batch).  The store is partitioned by hour and the anti
+    join reads only the partitions of the hours this batch holds: the batch's distinct hour
+    keys (a handful per micro-batch, at most the hours it spans) become a partition filter.
+    """
+    timed = (batch.dropDuplicates(["feed_id", "post_id"])
              .join(feeds, "feed_id")
              .withColumn("hour", utc_hour(F.col("created")))
-             .join(store.before(epoch).select("feed_id", "post_id"), ["feed_id", "post_id"], "left_anti"))
+             .withColumn("hour_key", _hour_key(F.col("hour"))))
+    keys = sorted(r[0] for r in timed.select("hour_key").distinct().collect())
+    seen = store.before(epoch).filter(F.col("hour_key").isin(keys))
+    fresh = timed.join(seen.select("feed_id", "post_id"), ["feed_id", "post_id"], "left_anti")
     store.put(fresh, epoch)
-    return store.read().filter(F.col("epoch") == epoch)
+    return store.read().filter(F.col("epoch") == epoch), keys
 
 
 def _hourly_stats(rows: DataFrame) -> DataFrame:
@@ -82,13 +99,14 @@ TRAILING_SCHEMA = T.StructType([
 def run_hourly_post_stats(spark: SparkSession, source: str, feeds: DataFrame, state_root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly statistics of post observations (feeds.created clock hours)."""
-    store = EpochStore(spark, f"{state_root}/observations", OBSERVATION_STORE)
+    store = _observation_store(spark, state_root)
     results = EpochStore(spark, f"{state_root}/results", HOURLY_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = _store_new_observations(batch, feeds, store, epoch)
-        touched = fresh.select("hour").distinct()
-        results.put(_hourly_stats(store.upto(epoch).join(touched, "hour", "left_semi")), epoch)
+        fresh, keys = _store_new_observations(batch, feeds, store, epoch)
+        touched = fresh.select("hour_key").distinct()
+        rows = store.upto(epoch).filter(F.col("hour_key").isin(keys)).join(touched, "hour_key", "left_semi")
+        results.put(_hourly_stats(rows), epoch)
 
     run_until_done(table_stream(spark, source, "feed_posts", max_files_per_trigger),
                    f"{state_root}/checkpoint", handle)
@@ -102,20 +120,25 @@ def run_trailing_post_stats(spark: SparkSession, source: str, feeds: DataFrame,
     Observations are first summed per clock hour; each hourly sum then feeds the ``span``
     windows ending after it, so no observation is copied per window.
     """
-    store = EpochStore(spark, f"{state_root}/observations", OBSERVATION_STORE)
+    store = _observation_store(spark, state_root)
     results = EpochStore(spark, f"{state_root}/results", TRAILING_SCHEMA)
     offsets = F.sequence(F.lit(1), F.lit(span_hours))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = _store_new_observations(batch, feeds, store, epoch)
+        fresh, keys = _store_new_observations(batch, feeds, store, epoch)
+        if not keys:
+            return
+        # Windows ending 1..span hours after a touched hour read hours up to span - 1 before it.
+        low, high = keys[0] - span_hours + 1, keys[-1] + span_hours - 1
         ends = (fresh.select("hour").distinct()
                 .select(F.explode(offsets).alias("k"), "hour")
                 .select((F.col("hour") + F.make_dt_interval(F.lit(0), F.col("k"))).alias("window_end"))
                 .distinct())
         needed = (ends.select(F.explode(offsets).alias("k"), "window_end")
-                  .select((F.col("window_end") - F.make_dt_interval(F.lit(0), F.col("k"))).alias("hour"))
+                  .select(_hour_key(F.col("window_end") - F.make_dt_interval(F.lit(0), F.col("k"))).alias("hour_key"))
                   .distinct())
-        hourly = (store.upto(epoch).join(needed, "hour", "left_semi").groupBy("hour")
+        hourly = (store.upto(epoch).filter(F.col("hour_key").between(low, high))
+                  .join(needed, "hour_key", "left_semi").groupBy("hour")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("point_count").alias("p"), F.sum("comment_count").alias("c")))
         spread = (hourly.select("*", F.explode(offsets).alias("k"))
                   .select((F.col("hour") + F.make_dt_interval(F.lit(0), F.col("k"))).alias("window_end"), "n", "p", "c")

@@ -30,10 +30,14 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
 
 
 class EpochStore:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """Rows written per epoch under ``<root>/epoch=<id>``, optionally partitioned further by
+    ``partition_cols`` so readers that join on them read only the folders they need."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_cols: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_cols = tuple(partition_cols)
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -41,11 +45,16 @@ class EpochStore:
         return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
     def put(self, df: DataFrame, epoch: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.partition_cols:
+            writer = writer.partitionBy(*self.partition_cols)
+        writer.parquet(f"{self.root}/epoch={epoch}")
 
     def read(self) -> DataFrame:
         """All rows with their ``epoch`` column."""
-        full = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
+        data = [f for f in self.schema.fields if f.name not in self.partition_cols]
+        parts = [f for f in self.schema.fields if f.name in self.partition_cols]
+        full = T.StructType([*data, T.StructField("epoch", T.LongType()), *parts])
         if not self._exists():
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.root)
