@@ -14,51 +14,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumlens.functions.timefmt import utc_hour
+from forumlens.functions.timefmt import MICROS_PER_HOUR
 from forumlens.plans.ingest import batch_fingerprint, ingest_pages
 from forumlens.session import scratch_path
 from forumlens.sources.tables import RAW_PAGES, STORED_TABLES
 from forumlens.sources.warehouse import Warehouse
 from forumlens.streaming.store import EpochStore, run_until_done, table_stream
 
-DONE_SCHEMA = T.StructType([T.StructField("crawl_hour", T.TimestampType())])
+LANDING_SCHEMA = T.StructType([*RAW_PAGES.fields, T.StructField("hour_key", T.LongType())])
+SEEN_SCHEMA = T.StructType([T.StructField("hour_key", T.LongType()), T.StructField("max_fetched", T.TimestampType())])
+DONE_SCHEMA = T.StructType([T.StructField("hour_key", T.LongType())])
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows_added", T.LongType())])
 
 
+def _hour_key(ts):
+    return F.floor(F.unix_micros(ts) / MICROS_PER_HOUR).cast("bigint")
+
+
 class StreamIngest:
+    """Continuous ingest state: landed pages (partitioned by crawl hour), the crawl hours seen
+    with their newest fetch time, the crawl hours loaded, and the rows added per load.
+
+    The seen and loaded hour lists hold one row per crawl hour, so deciding which crawls to
+    close reads small tables; only the pages of the crawls being loaded are read back."""
+
     def __init__(self, spark: SparkSession, warehouse: Warehouse, state_root: str, allowance_hours: int = 6):
         self.spark = spark
         self.wh = warehouse
         self.state_root = state_root.rstrip("/")
         self.allowance_hours = allowance_hours
-        self.landing = EpochStore(spark, f"{self.state_root}/landing", RAW_PAGES)
+        self.landing = EpochStore(spark, f"{self.state_root}/landing", LANDING_SCHEMA, ("hour_key",))
+        self.seen = EpochStore(spark, f"{self.state_root}/seen", SEEN_SCHEMA)
         self.done = EpochStore(spark, f"{self.state_root}/done", DONE_SCHEMA)
         self.counts = EpochStore(spark, f"{self.state_root}/counts", COUNT_SCHEMA)
 
-    def _load_closed(self, tag: int, pages: DataFrame, done: DataFrame, final: bool) -> None:
-        hours = pages.select("page_id", utc_hour(F.col("fetched_at")).alias("crawl_hour"))
-        pending = hours.join(done, "crawl_hour", "left_anti")
-        if not final:
-            horizon = pages.select(F.max("fetched_at") - F.make_dt_interval(F.lit(0), F.lit(self.allowance_hours))).scalar()
-            pending = pending.filter(F.col("crawl_hour") + F.make_dt_interval(F.lit(0), F.lit(1)) <= horizon)
-        todo = pages.join(pending.select("page_id"), "page_id", "left_semi")
-        if todo.isEmpty():
+    def _load(self, tag: int, keys: list[int], final: bool) -> None:
+        if not keys:
             return
+        todo = (self.landing.read().filter(F.col("hour_key").isin(keys))
+                .drop("epoch", "hour_key").dropDuplicates(["page_id"]))
         batch_id = f"stream-{tag}" if not final else f"stream-final-{batch_fingerprint(todo)}"
         self.counts.put(ingest_pages(self.wh, todo, batch_id, report_existing=True), tag)
-        self.done.put(pending.select("crawl_hour").distinct(), tag)
+        self.done.put(self.spark.createDataFrame([(k,) for k in keys], DONE_SCHEMA), tag)
+
+    def _open_hours(self, seen: DataFrame, done: DataFrame) -> DataFrame:
+        return seen.select("hour_key").distinct().join(done.select("hour_key"), "hour_key", "left_anti")
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        self.landing.put(batch.dropDuplicates(["page_id"]), epoch)
-        pages = self.landing.upto(epoch).drop("epoch").dropDuplicates(["page_id"])
-        self._load_closed(epoch, pages, self.done.before(epoch).select("crawl_hour"), final=False)
+        landed = batch.dropDuplicates(["page_id"]).withColumn("hour_key", _hour_key(F.col("fetched_at")))
+        self.landing.put(landed, epoch)
+        mine = self.landing.read().filter(F.col("epoch") == epoch)
+        self.seen.put(mine.groupBy("hour_key").agg(F.max("fetched_at").alias("max_fetched")), epoch)
+        seen = self.seen.upto(epoch)
+        horizon = seen.select(F.max("max_fetched")).first()[0]
+        if horizon is None:
+            return
+        limit = F.unix_micros(F.lit(horizon)) - self.allowance_hours * MICROS_PER_HOUR
+        closed = (self._open_hours(seen, self.done.before(epoch))
+                  .filter((F.col("hour_key") + 1) * MICROS_PER_HOUR <= limit))
+        self._load(epoch, sorted(r[0] for r in closed.collect()), final=False)
 
     def finish(self) -> None:
         """Load every crawl still open (the source has been read to its end)."""
-        pages = self.landing.read().drop("epoch").dropDuplicates(["page_id"])
-        last = self.landing.read().select(F.max("epoch")).first()[0]
+        last = self.seen.read().select(F.max("epoch")).first()[0]
         tag = (last if last is not None else -1) + 1_000_000
-        self._load_closed(tag, pages, self.done.read().select("crawl_hour"), final=True)
+        keys = sorted(r[0] for r in self._open_hours(self.seen.read(), self.done.read()).collect())
+        self._load(tag, keys, final=True)
 
     def rows_added(self) -> DataFrame:
         got = self.counts.read().groupBy("table_name").agg(F.sum("rows_added").cast("bigint").alias("rows_added"))
