@@ -10,4 +10,12 @@ Streaming jobs.  Every operator takes and returns DataFrames; no operator collec
 driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship the library's code with the Python functions handed to executors (page parsing,
+# heavy-hitter candidates), so tasks do not depend on the package being installed where they run.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
