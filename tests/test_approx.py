@@ -1,7 +1,6 @@
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from forumlens.plans import approx as ap
 from forumlens.plans.text_stats import comment_word_stats_frame

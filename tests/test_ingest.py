@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from forumlens.operators.extract import extract_comments, with_crawl_hour
+from forumlens.operators.extract import extract_comments
 from forumlens.plans import ingest as ig
 from forumlens.sources.tables import STORED_TABLES, load_tables
 from forumlens.sources.warehouse import Warehouse
