@@ -111,12 +111,10 @@ def test_ingest_counts_rerun_and_restart(spark, sf001):
     again = {r["table_name"]: r["rows_added"] for r in ig.ingest_pages(full, t.raw_pages).collect()}
     assert again == {name: 0 for name in STORED_TABLES}
 
-    # A run stopped after staging and publishing two of five tables, then restarted.
+    # A run stopped after writing two of the five tables, then restarted.
     broken = Warehouse.create_from(spark, sf001, tempfile.mkdtemp(prefix="wh-broken-") + "/wh")
     batch = ig.batch_fingerprint(t.raw_pages)
-    ig.stage_batch(broken, t.raw_pages, batch)
-    for name in ("feeds", "posts"):
-        broken.write_batch(name, spark.read.parquet(broken.path("_batches", batch, name)), batch)
+    ig.write_batch(broken, t.raw_pages, batch, tables=("feeds", "posts"))
     resumed = {r["table_name"]: r["rows_added"] for r in ig.ingest_pages(broken, t.raw_pages).collect()}
     assert resumed == counts
     assert _snapshot(broken) == _snapshot(full)
