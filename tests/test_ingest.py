@@ -96,23 +96,25 @@ def _snapshot(wh):
     return {name: sorted(tuple(r) for r in wh.table(name).collect()) for name in STORED_TABLES}
 
 
-def test_ingest_counts_rerun_and_restart(spark, sf001):
-    t = load_tables(spark, sf001)
-    full = Warehouse.create_from(spark, sf001, tempfile.mkdtemp(prefix="wh-full-") + "/wh")
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_ingest_counts_rerun_and_restart(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    t = load_tables(spark, data_dir)
+    full = Warehouse.create_from(spark, data_dir, tempfile.mkdtemp(prefix="wh-full-") + "/wh")
     counts = {r["table_name"]: r["rows_added"] for r in ig.ingest_pages(full, t.raw_pages).collect()}
     assert counts == {
-        "feeds": ig.new_snapshots(spark, sf001).count(),
-        "posts": ig.insert_new_posts(spark, sf001).count(),
-        "comments": ig.insert_new_comments(spark, sf001).count(),
-        "feed_posts": ig.append_post_observations(spark, sf001).count(),
-        "feed_comments": ig.append_comment_observations(spark, sf001).count(),
+        "feeds": ig.new_snapshots(spark, data_dir).count(),
+        "posts": ig.insert_new_posts(spark, data_dir).count(),
+        "comments": ig.insert_new_comments(spark, data_dir).count(),
+        "feed_posts": ig.append_post_observations(spark, data_dir).count(),
+        "feed_comments": ig.append_comment_observations(spark, data_dir).count(),
     }
     assert all(v > 0 for v in counts.values())
     again = {r["table_name"]: r["rows_added"] for r in ig.ingest_pages(full, t.raw_pages).collect()}
     assert again == {name: 0 for name in STORED_TABLES}
 
     # A run stopped after writing two of the five tables, then restarted.
-    broken = Warehouse.create_from(spark, sf001, tempfile.mkdtemp(prefix="wh-broken-") + "/wh")
+    broken = Warehouse.create_from(spark, data_dir, tempfile.mkdtemp(prefix="wh-broken-") + "/wh")
     batch = ig.batch_fingerprint(t.raw_pages)
     ig.write_batch(broken, t.raw_pages, batch, tables=("feeds", "posts"))
     resumed = {r["table_name"]: r["rows_added"] for r in ig.ingest_pages(broken, t.raw_pages).collect()}
