@@ -35,8 +35,10 @@ def test_purge_old_snapshots_counts(spark, sf001):
         assert spark.read.parquet(f"{out}/{name}").count() == len(rows) - removed
 
 
-def test_purge_user_cascade_against_brute_force(spark, sf001):
-    t = load_tables(spark, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_purge_user_cascade_against_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    t = load_tables(spark, data_dir)
     comments = t.comments.select("id", "parent_comment", "post_id", "username").collect()
     counts = Counter(c["username"] for c in comments if c["username"])
     user = max(counts.items(), key=lambda x: (x[1], x[0]))[0]
@@ -48,7 +50,7 @@ def test_purge_user_cascade_against_brute_force(spark, sf001):
         changed = bool(extra)
         gone |= extra
     out = tempfile.mkdtemp(prefix="cascade-") + "/out"
-    got = mt.purge_user_cascade(spark, sf001, user, out).collect()
+    got = mt.purge_user_cascade(spark, data_dir, user, out).collect()
     assert {r["id"] for r in got if r["kind"] == "post"} == posts
     assert {r["id"] for r in got if r["kind"] == "comment"} == gone
     assert spark.read.parquet(f"{out}/comments").count() == len(comments) - len(gone)

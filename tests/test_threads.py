@@ -93,8 +93,10 @@ def test_deepest_comment_tree(spark, sf001):
     assert [r for r in rows if r["period"] == "all"][0]["deepest_level"] == max_level
 
 
-def test_thread_json_nests_every_reply_under_its_parent(spark, sf001):
-    t = load_tables(spark, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_thread_json_nests_every_reply_under_its_parent(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    t = load_tables(spark, data_dir)
     comments = {r["id"]: r for r in t.comments.collect()}
     seen = {}
 
@@ -103,7 +105,7 @@ def test_thread_json_nests_every_reply_under_its_parent(spark, sf001):
             seen[item["id"]] = (parent, post)
             visit(item["replies"], item["id"], post)
 
-    for r in th.thread_json(spark, sf001).collect():
+    for r in th.thread_json(spark, data_dir).collect():
         visit(json.loads(r["thread"]), None, r["post_id"])
     assert set(seen) == set(comments)
     for cid, (parent, post) in seen.items():
