@@ -76,10 +76,12 @@ def test_chains_and_subtrees_match_brute_force(spark, request, which):
     assert sizes == brute_subtrees(want)
 
 
-def test_deepest_comment_tree(spark, sf001):
-    t = load_tables(spark, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_deepest_comment_tree(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    t = load_tables(spark, data_dir)
     comments = {r["id"]: r for r in t.comments.collect()}
-    rows = th.deepest_comment_tree(spark, sf001).collect()
+    rows = th.deepest_comment_tree(spark, data_dir).collect()
     assert sorted(r["period"] for r in rows) == ["all", "day", "hour", "week"]
     max_level = max(c["level"] for c in comments.values())
     for r in rows:
