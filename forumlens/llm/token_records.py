@@ -15,6 +15,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -56,41 +57,72 @@ def unframed(record: bytes) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, running it only once for words that occur often.
+    """Encodes texts with a byte-level tokenizer, running its model only once for words that occur often.
 
-    Texts are cut before every space that is followed by another character.  The tokenizer never merges across
-    such a place, so the ids of the parts, put together, are those of the whole text.
+    Texts are cut where the tokenizer splits them in any case: before a space that another character follows, after a
+    letter before a sign, and around a single line end.  The ids of the parts, put together, are those of the text.
     """
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+    def __init__(self, tokenizer: Tokenizer):
+        self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, word: str) -> bytes:
+        if (word[1:] if word[0] == " " else word).isalpha():
+            parts = (word.encode().decode("latin-1").translate(BYTE_SIGNS),)
+        else:
+            parts = [part for part, _ in self.split(word)]
+        return array("I", [t.id for part in parts for t in self.model.tokenize(part)]).tobytes()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a run of texts, and where those of each text begin and end."""
-        # First bytes of white space beyond ASCII; no cut is made before them.
-        begins = NOT_SPACE & ~np.isin(np.arange(256), [*range(0x1C, 0x20), 0xC2, 0xE1, 0xE2, 0xE3])
-        cuts = np.flatnonzero((data[:-1] == 0x20) & begins[data[1:]])
-        edges = np.unique(np.concatenate((cuts, offsets)))
-        words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))
+        edges = _safe_cuts(data)
+        edges[offsets] = True
+        edges = np.flatnonzero(edges)
+        words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        ids = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
-        begin = np.cumsum(sizes) - sizes
+        ids = []
+        for word in words.dictionary.to_pylist():
+            found = self.known.get(word)
+            if found is None:
+                found = self.known[word] = self._ids(word)
+            ids.append(found)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         word = words.indices.to_numpy()
-        ends = np.concatenate(([0], np.cumsum(sizes[word])))
-        every = flat[np.arange(ends[-1]) + np.repeat(begin[word] - ends[:-1], sizes[word])]
+        counts = sizes[word]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        every = flat[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], counts)]
         return every, ends[np.searchsorted(edges, offsets)]
 
 
+def _byte_signs() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on."""
+    hidden = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
+    return {b: 0x100 + i for i, b in enumerate(hidden)}
+
+
+BYTE_SIGNS = _byte_signs()
+ASCII_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
+# Bytes that surely begin no white space; some characters beyond ASCII are white space, too.
+SURE_SIGN = NOT_SPACE & ~np.isin(np.arange(256), [*range(0x1C, 0x20), 0xC2, 0xE1, 0xE2, 0xE3])
+SURE_ASCII_SIGN = SURE_SIGN & (np.arange(256) < 0x80)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For every byte, and for the end, whether texts may be cut before it."""
+    cuts = np.zeros(len(data) + 1, bool)
+    letter, sign = ASCII_LETTER[data], SURE_SIGN[data]
+    cuts[:-2] = (data[:-1] == 0x20) & sign[1:]
+    cuts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    # A line end on its own, between two signs that are surely no white space.
+    alone = np.flatnonzero(SURE_ASCII_SIGN[data[:-2]] & (data[1:-1] == 0x0A) & sign[2:])
+    cuts[alone + 1] = cuts[alone + 2] = True
+    return cuts
+
+
 def write_records(docs: DataFrame, root: str, tokenizer_path: str | None = None, end_id: int = END_ID) -> DataFrame:
     """Encode ``docs`` (doc_id, text), end each document with ``end_id``, write record files below ``root`` and
     return the index.  ``root`` must be a shared folder that the tasks can write to.
@@ -99,12 +131,13 @@ def write_records(docs: DataFrame, root: str, tokenizer_path: str | None = None,
     the order of their texts.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Special tokens are not looked for: their strings in a text are ordinary text.
     width, source = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"), tokenizer.to_str()
 
     def write(batches):
         files, folder = fs.FileSystem.from_uri(root)
         files.create_dir(folder)
-        encoder, shard = WordEncoder(source), TaskContext.get().partitionId()
+        encoder, shard = WordEncoder(Tokenizer.from_str(source)), TaskContext.get().partitionId()
         name = f"tokens-{shard:06d}-{uuid.uuid4().hex}.records"
         offset = before = 0
         with files.open_output_stream(f"{folder}/{name}") as out:
