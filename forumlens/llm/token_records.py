@@ -16,6 +16,7 @@ import struct
 import uuid
 import zlib
 from array import array
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -69,10 +70,8 @@ class WordEncoder:
 
     def _ids(self, word: str) -> bytes:
         if (word[1:] if word[0] == " " else word).isalpha():
-            parts = (word.encode().decode("latin-1").translate(BYTE_SIGNS),)
-        else:
-            parts = [part for part, _ in self.split(word)]
-        return array("I", [t.id for part in parts for t in self.model.tokenize(part)]).tobytes()
+            return array("I", map(TOKEN_ID, self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS)))).tobytes()
+        return array("I", [t.id for part, _ in self.split(word) for t in self.model.tokenize(part)]).tobytes()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a run of texts, and where those of each text begin and end."""
@@ -89,15 +88,19 @@ class WordEncoder:
             if found is None:
                 found = self.known[word] = self._ids(word)
             ids.append(found)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         word = words.indices.to_numpy()
         counts = sizes[word]
         ends = np.concatenate(([0], np.cumsum(counts)))
-        every = flat[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], counts)]
+        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        every = flat[np.arange(ends[-1], dtype=np.int32) + np.repeat(shift.astype(np.int32), counts)]
         return every, ends[np.searchsorted(edges, offsets)]
 
 
+TOKEN_ID = attrgetter("id")
+
+
 def _byte_signs() -> dict[int, int]:
     """How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on."""
     hidden = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
