@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumlens.llm.corpus import numbered, read_corpus, saved, without_rows
+from forumlens.llm.corpus import read_corpus, saved
 from forumlens.llm.textscan import (
     LETTERS_DIGITS, LOWER_ASCII, SLICE_BYTES, find_words, text_slices, window_hashes, within_text, word_hashes,
 )
@@ -159,5 +159,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents of which a notable share is benchmark text."""
-    rows = numbered(docs, "decontaminate")
-    return without_rows(rows, benchmark_hits(rows.select("row", "doc.text"), benchmark).where("contaminated"))
+    found = benchmark_hits(docs.select(F.struct("*").alias("doc"), "text"), benchmark)
+    return found.where("not contaminated").select("doc.*")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumlens.llm.corpus import numbered, read_corpus, without_rows
+from forumlens.llm.corpus import read_corpus
 from forumlens.llm.textscan import LOWER_ASCII, NOT_SPACE, find_words, text_slices, word_hashes
 
 WORD_FEATURES = 1 << 14
@@ -133,13 +133,19 @@ def _numbers(table, names) -> list[np.ndarray]:
             else table[n].cast(pa.float64()).to_numpy() for n in names]
 
 
-def learn_quality(labelled: DataFrame, metadata: tuple[str, ...] = METADATA, sample_texts: int = SAMPLE_TEXTS) -> FactorisationMachine:
-    """Fit on ``labelled`` (text, quality 0 or 1, metadata columns), of which about ``sample_texts`` rows are read.
+def learn_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = METADATA,
+                  sample_texts: int = SAMPLE_TEXTS) -> FactorisationMachine:
+    """Fit on ``docs`` (doc_id, text, metadata columns) and their ``labels`` (doc_id, quality 0 or 1), of which a random
+    sample of about ``sample_texts`` is used.
 
-    Rows without a label are left out; without any labelled row every score is 0.5.
+    Missing labels are left out, and a document with both labels counts once for each.  Without any labelled document
+    every score is 0.5.
     """
-    labelled = labelled.where("quality in (0, 1)").select("quality", *metadata, "text")
-    share = min(1.0, sample_texts / max(1, labelled.count()))
+    labels = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
+    share = min(1.0, sample_texts / max(1, labels.count()))
+    # The sample's size is bounded, so it may be sent to all tasks and texts stay where they are.
+    sample = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)))
+    labelled = docs.join(sample, "doc_id").select("quality", *metadata, "text")
     names = list(metadata)
 
     def vectors(batches):
@@ -151,8 +157,7 @@ def learn_quality(labelled: DataFrame, metadata: tuple[str, ...] = METADATA, sam
                      pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(values.astype(np.float32)))],
                     ["quality", "index", "value"])
 
-    sample = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < share * (1 << 30))
-    table = sample.mapInArrow(vectors, "quality int, index array<int>, value array<float>").toArrow().combine_chunks()
+    table = labelled.mapInArrow(vectors, "quality int, index array<int>, value array<float>").toArrow().combine_chunks()
     machine = FactorisationMachine(WORD_FEATURES + (STATISTICS + len(metadata)) * (RANGES + 1))
     if table.num_rows:
         lists = table["index"].combine_chunks(), table["value"].combine_chunks()
@@ -181,21 +186,15 @@ def held_out(doc_id="doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def learn_from_labels(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
-    """Fit on the labelled documents that are not held out; a document with differing labels counts once for each."""
-    known = labels.where("quality is not null").select("doc_id", "quality").distinct()
-    return learn_quality(docs.where(~held_out()).join(known, "doc_id"))
-
-
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, whether it was held out from learning, and the label it stands for."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", *METADATA)
-    machine = learn_from_labels(docs, read_corpus(spark, data_dir, "labels"))
+    machine = learn_quality(docs, read_corpus(spark, data_dir, "labels").where(~held_out()))
     return with_quality(docs.withColumn("held_out", held_out()), machine).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score below one half."""
-    rows = numbered(docs, "quality")
-    machine = learn_from_labels(rows.select("doc.*"), labels)
-    return without_rows(rows, with_quality(rows.select("row", "doc.text", *(f"doc.{m}" for m in METADATA)), machine).where("score < 0.5"))
+    machine = learn_quality(docs, labels.where(~held_out()))
+    scored = with_quality(docs.select(F.struct("*").alias("doc"), "text", *METADATA), machine)
+    return scored.where("score >= 0.5").select("doc.*")

@@ -34,6 +34,8 @@ END_ID = 0
 # Added to a rotated checksum, so that a checksum of data that holds checksums stays useful.
 MASK = 0xA282EAD8
 CACHED_WORDS = 1_000_000
+# Text bytes of one file; in larger ones more words repeat, which are encoded only once.
+FILE_BYTES = 64 << 20
 
 
 def masked_crc(data: bytes) -> int:
@@ -157,7 +159,8 @@ def write_records(docs: DataFrame, root: str, tokenizer_path: str | None = None,
                         [batch["doc_id"].slice(row, len(rows)), *map(pa.array, zip(*rows))],
                         ["doc_id", "shard", "file", "offset", "n_bytes", "n_tokens", "before"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    files = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES + 1
+    ordered = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
     index = ordered.mapInArrow(write, "doc_id long, shard long, file string, offset long, n_bytes long, "
                                       "n_tokens long, before long")
     index.write.parquet(f"{root}/index")
