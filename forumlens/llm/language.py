@@ -52,16 +52,19 @@ def _grams(column):
 
 
 class LanguageFilters:
-    """Bit-sliced Bloom filters: bit i of each slot belongs to language i."""
+    """Bit-sliced Bloom filters: each language has one bit of every slot."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
         """``grams`` has the hashes of each language's n-grams; ties between languages go to the first."""
         self.languages = list(grams)
         largest = max([1, *map(len, grams.values())])
-        self.slots = np.zeros((len(grams) // 64 + 1, 1 << (SLOTS_PER_GRAM * largest).bit_length()), np.uint64)
+        # Eight languages fit into one small slot; more take one or more large ones.
+        self.kind = np.uint8 if len(grams) <= 8 else np.uint64
+        self.bits = 8 * np.dtype(self.kind).itemsize
+        self.slots = np.zeros((len(grams) // self.bits + 1, 1 << (SLOTS_PER_GRAM * largest).bit_length()), self.kind)
         for i, hashes in enumerate(grams.values()):
             for place in self._places(hashes):
-                self.slots[i // 64, place] |= np.uint64(1 << i % 64)
+                self.slots[i // self.bits, place] |= self.kind(1 << i % self.bits)
         fill = np.array([self._bit(self.slots, i).mean() for i in range(len(grams))])
         self.false_share = fill ** HASHES
 
@@ -69,22 +72,25 @@ class LanguageFilters:
         for k in range(HASHES):
             yield (hashes >> np.uint64(21 * k)) & np.uint64(self.slots.shape[1] - 1)
 
-    @staticmethod
-    def _bit(masks: np.ndarray, i: int) -> np.ndarray:
-        return masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)
+    def _bit(self, masks: np.ndarray, i: int) -> np.ndarray:
+        return masks[i // self.bits] >> self.kind(i % self.bits) & self.kind(1)
 
     def containing(self, hashes: np.ndarray) -> np.ndarray:
-        """For each n-gram the languages that contain it, as bits of one or more rows of 64."""
-        found = ~np.zeros((len(self.slots), len(hashes)), np.uint64)
+        """For each n-gram the languages that contain it, as bits of one or more rows."""
+        found = np.full((len(self.slots), len(hashes)), np.iinfo(self.kind).max, self.kind)
         for place in self._places(hashes):
-            found &= self.slots[:, place]
+            for row, slots in zip(found, self.slots):
+                row &= slots[place]
         return found
 
     def shares(self, hashes: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Number of n-grams per text, and (text, language) how many of them the language is estimated to contain."""
+        """Number of n-grams per text, and (text, language) how many of them the language is estimated to contain.
+        ``text`` gives the text of each n-gram, in ascending order."""
         masks = self.containing(hashes)
-        total = np.bincount(text, minlength=texts)
-        hits = np.stack([np.bincount(text, self._bit(masks, i), texts) for i in range(len(self.languages))], axis=1)
+        edges = np.searchsorted(text, np.arange(texts + 1))
+        total = np.diff(edges)
+        hits = np.stack([np.diff(np.concatenate(([0], np.cumsum(self._bit(masks, i), dtype=np.int64)))[edges])
+                         for i in range(len(self.languages))], axis=1)
         return total, np.maximum(0, (hits - total[:, None] * self.false_share) / (1 - self.false_share))
 
 
