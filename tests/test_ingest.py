@@ -125,3 +125,15 @@ def test_ingest_counts_rerun_and_restart(spark, request, which):
     for name, key in (("posts", ["id"]), ("comments", ["id"]), ("feeds", ["feed_id"])):
         df = full.table(name)
         assert df.count() == df.select(*key).distinct().count()
+
+
+@pytest.mark.parametrize("written", [1, 4])
+def test_stopped_batch_does_not_hide_crawls_from_the_next(spark, sf0001, written):
+    pages = load_tables(spark, sf0001).raw_pages
+    full = Warehouse.create_from(spark, sf0001, tempfile.mkdtemp(prefix="wh-full-") + "/wh")
+    ig.ingest_pages(full, pages).collect()
+    broken = Warehouse.create_from(spark, sf0001, tempfile.mkdtemp(prefix="wh-stopped-") + "/wh")
+    first = pages.where("page_id % 10 < 8")
+    ig.write_batch(broken, first, ig.batch_fingerprint(first), tables=STORED_TABLES[:written])
+    ig.ingest_pages(broken, pages).collect()
+    assert _snapshot(broken) == _snapshot(full)
