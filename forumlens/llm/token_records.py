@@ -72,7 +72,8 @@ class WordEncoder:
 
     def _ids(self, word: str) -> bytes:
         if (word[1:] if word[0] == " " else word).isalpha():
-            return array("I", map(TOKEN_ID, self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS)))).tobytes()
+            signs = word.replace(" ", SPACE_SIGN) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return array("I", map(TOKEN_ID, self.model.tokenize(signs))).tobytes()
         return array("I", [t.id for part, _ in self.split(word) for t in self.model.tokenize(part)]).tobytes()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +86,7 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         ids = []
-        for word in words.dictionary.to_pylist():
+        for word in words.dictionary.to_numpy(zero_copy_only=False):
             found = self.known.get(word)
             if found is None:
                 found = self.known[word] = self._ids(word)
@@ -110,6 +111,7 @@ def _byte_signs() -> dict[int, int]:
 
 
 BYTE_SIGNS = _byte_signs()
+SPACE_SIGN = chr(BYTE_SIGNS[0x20])
 ASCII_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 # Bytes that surely begin no white space; some characters beyond ASCII are white space, too.
 SURE_SIGN = NOT_SPACE & ~np.isin(np.arange(256), [*range(0x1C, 0x20), 0xC2, 0xE1, 0xE2, 0xE3])
