@@ -1,11 +1,13 @@
 """Streaming jobs against their batch results, with input split into files that arrive in a
 shuffled order and a restart half-way."""
 
+import datetime as dt
 import os
 import random
 import tempfile
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from forumlens.plans import ingest as ig
@@ -105,3 +107,36 @@ def test_stream_ingest_equals_batch_ingest(spark, odd_dir):
     assert got == want
     for name in STORED_TABLES:
         assert sorted(map(tuple, stream_wh.table(name).collect())) == sorted(map(tuple, batch_wh.table(name).collect()))
+
+
+def test_pages_later_than_any_allowance_join_their_crawl(spark, sf0001):
+    """The given crawls spread over more than a day; some pages of the first ones come last, after a restart."""
+    root, (pages,) = land(sf0001, "raw_pages", 1, shuffle=False)
+    rows = pages.to_pylist()
+    first = min(r["fetched_at"] for r in rows).replace(minute=0, second=0, microsecond=0)
+    for r in rows:
+        r["fetched_at"] += 5 * ((r["fetched_at"] - first) // dt.timedelta(hours=1)) * dt.timedelta(hours=1)
+    rows.sort(key=lambda r: (r["fetched_at"], r["page_id"]))
+    early = [r for r in rows if r["fetched_at"] < first + dt.timedelta(hours=7)]
+    late = early[::3]
+    on_time = [r for r in rows if r not in late]
+    assert rows[-1]["fetched_at"] - first > dt.timedelta(hours=24)
+    assert any("/news" in r["url"] for r in late)
+    chunks = [pa.Table.from_pylist(part, pages.schema) for part in (
+        on_time[:len(on_time) // 2], on_time[len(on_time) // 2:], late[1::2], late[::2])]
+
+    base = tempfile.mkdtemp(prefix="late-")
+    stream_wh = Warehouse.create_from(spark, sf0001, f"{base}/stream")
+    drop(root, "raw_pages", chunks, 0, 2)
+    StreamIngest(spark, stream_wh, f"{base}/state").run(root, max_files_per_trigger=1, finish=False)
+    assert stream_wh.batches()
+    drop(root, "raw_pages", chunks, 2, 3)
+    StreamIngest(spark, stream_wh, f"{base}/state").run(root, max_files_per_trigger=1)
+    drop(root, "raw_pages", chunks, 3, 4)
+    got = StreamIngest(spark, stream_wh, f"{base}/state").run(root, max_files_per_trigger=1)
+
+    batch_wh = Warehouse.create_from(spark, sf0001, f"{base}/batch")
+    want = ig.ingest_pages(batch_wh, read_table(spark, root, "raw_pages"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    for name in STORED_TABLES:
+        assert sorted(map(tuple, stream_wh.table(name).collect())) == sorted(map(tuple, batch_wh.table(name).collect()))
