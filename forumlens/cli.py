@@ -11,13 +11,12 @@ named by the export time.
 from __future__ import annotations
 
 import argparse
-import os
 
 from pyspark.sql import SparkSession
 
 from forumlens.plans.ingest import ingest_pages
 from forumlens.plans.maintenance import backup_export
-from forumlens.sources.tables import STORED_TABLES, read_table
+from forumlens.sources.tables import read_table
 from forumlens.sources.warehouse import Warehouse
 
 
@@ -30,7 +29,7 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest", help="load raw pages into the warehouse tables")
     ing.add_argument("--data", required=True, help="folder holding raw_pages.parquet")
-    ing.add_argument("--warehouse", required=True, help="warehouse folder (seeded from --data when new)")
+    ing.add_argument("--warehouse", required=True, help="warehouse folder (a new one starts from the tables in --data, which must stay there)")
     bak = sub.add_parser("backup", help="export every table under a folder named by the export time")
     bak.add_argument("--data", required=True)
     bak.add_argument("--out", required=True)
@@ -38,10 +37,10 @@ def main(argv=None) -> None:
     spark = _session()
     if args.command == "ingest":
         wh = Warehouse(spark, args.warehouse)
-        if not all(wh.exists(wh.path(name)) for name in STORED_TABLES):
-            if os.path.exists(args.warehouse) and os.listdir(args.warehouse):
-                raise SystemExit(f"{args.warehouse} is not a complete warehouse")
+        if not wh.exists(wh.root):
             wh = Warehouse.create_from(spark, args.data, args.warehouse)
+        elif not (wh.exists(wh.path("_base")) or wh.exists(wh.path("feeds", "base"))):
+            raise SystemExit(f"{args.warehouse} is not a warehouse")
         ingest_pages(wh, read_table(spark, args.data, "raw_pages")).show()
     else:
         backup_export(spark, args.data, args.out).show()

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from forumlens import cli
 from forumlens.operators.extract import extract_comments
 from forumlens.plans import ingest as ig
 from forumlens.sources.tables import STORED_TABLES, load_tables
@@ -137,3 +138,27 @@ def test_stopped_batch_does_not_hide_crawls_from_the_next(spark, sf0001, written
     ig.write_batch(broken, first, ig.batch_fingerprint(first), tables=STORED_TABLES[:written])
     ig.ingest_pages(broken, pages).collect()
     assert _snapshot(broken) == _snapshot(full)
+
+
+def test_single_steps_append_what_a_batch_load_does(spark, sf0001):
+    """The five steps, one after the other on one warehouse, give the tables of a whole load; a second run adds nothing."""
+    root = tempfile.mkdtemp(prefix="wh-steps-") + "/wh"
+    steps = Warehouse.create_from(spark, sf0001, root)
+    full = Warehouse.create_from(spark, sf0001, tempfile.mkdtemp(prefix="wh-full-") + "/wh")
+    ig.ingest_pages(full, load_tables(spark, sf0001).raw_pages)
+    queries = (ig.new_snapshots, ig.insert_new_posts, ig.insert_new_comments, ig.append_post_observations,
+               ig.append_comment_observations)
+    assert all(query(spark, sf0001, root).count() > 0 for query in queries)
+    assert _snapshot(steps) == _snapshot(full)
+    assert [query(spark, sf0001, root).count() for query in queries] == [0] * 5
+    assert _snapshot(steps) == _snapshot(full)
+
+
+def test_command_line_load(spark, sf0001, capsys):
+    root = tempfile.mkdtemp(prefix="wh-cli-")
+    with pytest.raises(SystemExit, match="not a warehouse"):
+        cli.main(["ingest", "--data", sf0001, "--warehouse", root])
+    for added in (True, False):
+        cli.main(["ingest", "--data", sf0001, "--warehouse", f"{root}/wh"])
+        counts = [int(line.split("|")[2]) for line in capsys.readouterr().out.splitlines() if "| " in line and "rows_added" not in line]
+        assert len(counts) == 5 and all((n > 0) == added for n in counts)
