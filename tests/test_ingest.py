@@ -1,3 +1,6 @@
+import datetime as dt
+import os
+import shutil
 import tempfile
 from collections import defaultdict
 
@@ -6,7 +9,7 @@ import pytest
 from forumlens import cli
 from forumlens.operators.extract import extract_comments
 from forumlens.plans import ingest as ig
-from forumlens.sources.tables import STORED_TABLES, load_tables
+from forumlens.sources.tables import RAW_PAGES, STORED_TABLES, load_tables
 from forumlens.sources.warehouse import Warehouse
 
 
@@ -162,3 +165,42 @@ def test_command_line_load(spark, sf0001, capsys):
         cli.main(["ingest", "--data", sf0001, "--warehouse", f"{root}/wh"])
         counts = [int(line.split("|")[2]) for line in capsys.readouterr().out.splitlines() if "| " in line and "rows_added" not in line]
         assert len(counts) == 5 and all((n > 0) == added for n in counts)
+
+
+def _page(rows, end="</table></body></html>"):
+    return '<html><body><table id="hnmain">' + "".join(rows) + end
+
+
+def _post(post_id, title="A title"):
+    return (f"<tr class='athing' id='{post_id}'><td><span class=\"rank\">1.</span></td><td><span class=\"titleline\">"
+            f'<a href="https://a.example/">{title}</a></span></td></tr><tr><td class="subtext"><span class="score">3 points</span>'
+            f'<span class="age"><a href="item?id={post_id}">1 hour ago</a></span></td></tr>')
+
+
+def _comment(comment_id, level=0):
+    return (f"<tr class='athing comtr' id='{comment_id}'><td><table><tr><td class='ind'><img src=\"s.gif\" width=\"{40 * level}\"></td><td>"
+            f'<span class="age"><a href="item?id={comment_id}">1 hour ago</a></span><div class="comment"><span class="commtext">Some words'
+            "</span></div></td></tr></table></td></tr>")
+
+
+def _crawl(spark, data_dir, target, pages):
+    """The tables of ``data_dir`` with one later crawl of made-up ``pages`` (url path, html), fetched in this order."""
+    for name in STORED_TABLES:
+        shutil.copyfile(f"{data_dir}/{name}.parquet", f"{target}/{name}.parquet")
+    start = dt.datetime(2031, 1, 1, 10)
+    rows = [(i, f"https://forum.example/{path}", start + dt.timedelta(minutes=i), html) for i, (path, html) in enumerate(pages)]
+    spark.createDataFrame(rows, RAW_PAGES).write.parquet(os.path.join(target, "raw_pages.parquet"))
+    return str(target)
+
+
+def test_rows_seen_only_on_a_later_fetch_are_loaded(spark, sf0001, tmp_path):
+    data_dir = _crawl(spark, sf0001, tmp_path, [
+        ("news", _page([_post(1, "First")])), ("news", _page([_post(2), _post(1, "Second")])),
+        ("item?id=1", _page([_comment(11)])), ("item?id=1", _page([_comment(12), _comment(11)]))])
+    assert {r["id"]: r["title"] for r in ig.insert_new_posts(spark, data_dir).collect()} == {1: "First", 2: "A title"}
+    assert {r["post_id"] for r in ig.append_post_observations(spark, data_dir).collect()} == {1, 2}
+    assert {r["id"] for r in ig.insert_new_comments(spark, data_dir).collect()} == {11, 12}
+    # Places in a thread are those of the first fetch.
+    assert [(r["comment_id"], r["thread_position"]) for r in ig.append_comment_observations(spark, data_dir).collect()] == [(11, 1)]
+    counts = {r["table_name"]: r["rows_added"] for r in ig.ingest_crawl_batch(spark, data_dir).collect()}
+    assert counts == {"feeds": 1, "posts": 2, "comments": 2, "feed_posts": 2, "feed_comments": 1}
