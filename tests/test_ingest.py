@@ -204,3 +204,19 @@ def test_rows_seen_only_on_a_later_fetch_are_loaded(spark, sf0001, tmp_path):
     assert [(r["comment_id"], r["thread_position"]) for r in ig.append_comment_observations(spark, data_dir).collect()] == [(11, 1)]
     counts = {r["table_name"]: r["rows_added"] for r in ig.ingest_crawl_batch(spark, data_dir).collect()}
     assert counts == {"feeds": 1, "posts": 2, "comments": 2, "feed_posts": 2, "feed_comments": 1}
+
+
+def test_single_steps_take_complete_rows_of_truncated_pages(spark, sf0001, tmp_path):
+    cut = "<tr class='athing"
+    data_dir = _crawl(spark, sf0001, tmp_path, [
+        ("news", _page([_post(1)])), ("news?p=2", _page([_post(2)], cut)),
+        ("item?id=1", _page([_comment(11)], cut)), ("item?id=1", _page([_comment(11), _comment(12, 1)])),
+        ("item?id=2", ""), ("item?id=2", _page([_comment(21), _comment(22, 1)], cut))])
+    assert {r["id"] for r in ig.insert_new_posts(spark, data_dir).collect()} == {1, 2}
+    assert {r["post_id"] for r in ig.append_post_observations(spark, data_dir).collect()} == {1, 2}
+    parents = {r["id"]: r["parent_comment"] for r in ig.insert_new_comments(spark, data_dir).collect()}
+    assert parents == {11: None, 12: 11, 21: None, 22: 21}
+    places = {r["comment_id"]: r["thread_position"] for r in ig.append_comment_observations(spark, data_dir).collect()}
+    assert places == {11: 1, 12: 2, 21: 1, 22: 2}
+    counts = {r["table_name"]: r["rows_added"] for r in ig.ingest_crawl_batch(spark, data_dir).collect()}
+    assert counts == {"feeds": 1, "posts": 1, "comments": 2, "feed_posts": 1, "feed_comments": 2}
