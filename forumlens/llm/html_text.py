@@ -6,7 +6,8 @@ article's paragraphs has a large one.  The smallest density on the path from the
 is the threshold: below every element that reaches it, the one with the largest sum is part of the article.
 
 Elements that by their name or class hold menus, headers, footers, side bars, notices, adverts, forms or reader comments are
-left out before densities are computed.
+left out, unless the page's densest text stands in them: a form can wrap a whole page, and a class can say that an article has
+a side bar.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from forumlens.llm.corpus import read_corpus
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements without any text to read, and those that hold no part of an article.
+# Elements without any text to read, and those that seldom hold a part of an article.
 SILENT = frozenset("script style noscript template iframe object svg canvas head title select textarea".split())
 ASIDE = frozenset("nav footer aside form button dialog menu".split())
 BLOCKS = frozenset("""address article blockquote body caption center dd details dir div dl dt fieldset figcaption figure h1 h2 h3 h4 h5
@@ -34,6 +35,9 @@ ENDED_BY = {
     "td": frozenset({"td", "th", "tr", "tbody", "tfoot"}), "th": frozenset({"td", "th", "tr", "tbody", "tfoot"}),
     "tr": frozenset({"tr", "tbody", "tfoot"}), "head": frozenset({"body"}),
 }
+# All that can stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that mark what surrounds an article.
 SURROUNDINGS = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|foot(?:er)?|masthead
 |site-?header|page-?header|sidebar\w*|side|aside|complementary|widgets?|cookies?|consent|gdpr|notices?|newsletter|subscri\w+|signup|login|
@@ -41,15 +45,17 @@ popup|modal|overlay|share|sharing|social|related|recommend\w*|comments?|comment-
 |pagination|pager)(?![a-z])""", re.VERBOSE | re.IGNORECASE)
 MAIN = frozenset({"article", "main", "body", "html"})
 SPACE = re.compile(r"\s+")
+# An element with this share of its parent's density sum holds the parent's text.
+NEARLY_ALL = 0.9
 # Stands where an element of the article ends.
 LEFT = object()
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "parts", "skipped", "marked", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: "Element | None", skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: "Element | None", skipped: bool = False, marked: bool = False):
+        self.tag, self.parent, self.skipped, self.marked = tag, parent, skipped, marked
         self.parts: list[Element | str] = []
 
 
@@ -65,6 +71,8 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self.at = self.at.parent
         ended = self.at
         while ended.tag not in ("div", "article", "section", "table", "body", "html", "ul", "ol"):
             if tag in ENDED_BY.get(ended.tag, ()):
@@ -74,11 +82,11 @@ class PageTree(HTMLParser):
         else:
             if tag in ENDED_BY.get(ended.tag, ()):
                 self.at = ended.parent
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        skipped = (tag in SILENT or tag in ASIDE or tag == "header" and not self._within("article")
-                   or tag not in MAIN and bool(marks) and SURROUNDINGS.search(marks) is not None
-                   or any(k == "hidden" for k, _ in attrs))
-        element = Element(tag, self.at, skipped)
+        # The id of a heading is made from its words, for links to it.
+        marks = " ".join(v for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag not in HEADINGS))
+        marked = (tag in ASIDE or tag == "header" and not self._within("article")
+                  or tag not in MAIN and bool(marks) and SURROUNDINGS.search(marks) is not None)
+        element = Element(tag, self.at, tag in SILENT or any(k == "hidden" for k, _ in attrs), marked)
         self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
@@ -102,6 +110,8 @@ class PageTree(HTMLParser):
             self.at = at.parent
 
     def handle_data(self, data):
+        if self.at.tag == "head" and not data.isspace():
+            self.at = self.at.parent
         self.at.parts.append(data)
 
 
@@ -134,7 +144,30 @@ def _measure(order: list[Element]) -> None:
         text_for_links = e.chars / max(1, e.link_chars) * max(1, e.tags) / max(1, e.link_tags)
         # Without any link the base would be 1; the natural logarithm is its least value here.
         e.density = e.chars / max(1, e.tags) * math.log(max(text_for_links, 1.0), max(base, math.e))
-        e.density_sum = sum(i.density if i.tag in BLOCKS else i.density_sum for i in _inner(e))
+        e.density_sum = sum(_share(i) for i in _inner(e))
+
+
+def _share(element: Element) -> float:
+    """What an element adds to the density sum of its parent."""
+    return element.density if element.tag in BLOCKS else element.density_sum
+
+
+def _without_surroundings(order: list[Element]) -> list[Element]:
+    """Measured elements without the marked ones, but for those around the largest density sum."""
+    if not any(e.marked for e in order):
+        return order
+    # From the innermost element with the largest sum, go on to a single one that holds nearly all of it.
+    at = max(reversed(order), key=lambda e: e.density_sum)
+    while (below := max(_inner(at), key=_share, default=None)) is not None and _share(below) >= NEARLY_ALL * at.density_sum > 0:
+        at = below
+    while at is not None:
+        at.marked = False
+        at = at.parent
+    for e in order:
+        e.skipped = e.marked
+    order = _preorder(order[0])
+    _measure(order)
+    return order
 
 
 def _article(order: list[Element]) -> set[Element]:
@@ -189,6 +222,7 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks, joined by an empty line.  Null, empty pages and pages without text give ''."""
     order = _preorder(PageTree(html or "").root)
     _measure(order)
+    order = _without_surroundings(order)
     return "\n\n".join(_blocks(order[0], _article(order)))
 
 

@@ -212,6 +212,18 @@ def test_main_text():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_main_text_within_elements_named_like_surroundings():
+    text = "<h2 id='related-work'>Related work</h2><p>A first paragraph that is long enough.</p><p>And a second one, about as long.</p>"
+    want = "Related work\n\nA first paragraph that is long enough.\n\nAnd a second one, about as long."
+    menu = "<nav><a href='/'>Home</a></nav>"
+    for page in (f"<body><form action='/'>{menu}<div>{text}</div></form></body>", f"<body><form>{text}</form></body>",
+                 f"<body>{menu}<div class='content has-sidebar'>{text}<div class='sidebar'><p>Other news</p></div></div></body>",
+                 f"<head><meta charset=utf-8><title>No end</title>{menu}<div>{text}</div>", f"<body>{menu}<article>{text}</article></body>"):
+        assert html_text.main_text(f"<html>{page}</html>") == want
+    assert html_text.main_text("<form><p>Only one paragraph</p></form>") == "Only one paragraph"
+    assert html_text.main_text("<head><title>No end</title>Only text") == "Only text"
+
+
 def test_languages_held_out(spark, sf001, odd, empty):
     found = language.identify_languages(spark, sf001).where("held_out")
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
