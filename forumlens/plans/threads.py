@@ -10,6 +10,7 @@ from forumlens.operators.ranking import one_per_key
 from forumlens.operators.scope import snapshot_scopes
 from forumlens.operators.tree import ancestor_summary, comment_walks, subtree_sizes, walk_paths
 from forumlens.plans.period_stats import comments_by_period
+from forumlens.session import checkpoint_root
 from forumlens.sources.tables import load_tables
 
 
@@ -65,15 +66,20 @@ def deepest_comment_tree(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 def _thread_forest(comments: DataFrame) -> DataFrame:
     """Walks over the edges that stay within a post, with cycles broken at their smallest id,
-    so every comment of a thread sits in a proper forest."""
+    so every comment of a thread sits in a proper forest.
+
+    A comment lies on a cycle itself, rather than below one, if its walk ends at a reply to it.
+    """
     own = comments.select("id", "post_id", "level", "parent_comment")
     par = own.select(F.col("id").alias("__pid"), F.col("post_id").alias("__ppost"))
     edges = (own.join(par, own["parent_comment"] == par["__pid"], "left")
              .select("id", "post_id", "level",
                      F.when(F.col("__ppost") == F.col("post_id"), F.col("parent_comment")).alias("parent")))
     first = walk_paths(edges.select("id", "parent", "level"))
+    back = edges.select(F.col("id").alias("__last"), F.col("parent").alias("__cut"))
     closers = (first.filter((F.col("end_reason") == "revisit") & (F.array_min("path") == F.col("id")))
-               .select(F.col("id").alias("__cut")))
+               .join(back, (F.element_at("path", -1) == F.col("__last")) & (F.col("id") == F.col("__cut")))
+               .select("__cut"))
     acyclic = (edges.join(closers, edges["id"] == closers["__cut"], "left")
                .select("id", F.when(F.col("__cut").isNull(), F.col("parent")).alias("parent"), "level"))
     if closers.isEmpty():
@@ -82,41 +88,50 @@ def _thread_forest(comments: DataFrame) -> DataFrame:
 
 
 def thread_json(spark: SparkSession, data_dir: str, post_id: int | None = None) -> DataFrame:
-    """Whole threads as nested JSON: per post, its top-level comments, each with its replies
-    nested under ``replies``, siblings in order of creation then id.
+    """Whole threads as nested JSON, one piece per comment: a post's pieces, joined in order of
+    ``position`` (from 1), are the array of its top-level comments, each with its replies nested
+    under ``replies``, siblings in order of creation then id.
 
     Comments are laid out in depth-first order by sorting on the chain of (created, id) pairs
-    from the top-level comment down; the JSON text is then written by opening an object per
-    comment and closing as many objects as the depth falls to the next comment.
+    from the top-level comment down.  A piece closes as many objects as the depth falls from the
+    comment before, and opens the comment's own.  Rows are range-partitioned in that order, so a
+    huge thread is spread over several tasks; each task numbers its own rows of a thread, and one
+    summary row per task and thread carries the count and the last depth on to the next task.
     """
+    checkpoint_root(spark)
     t = load_tables(spark, data_dir)
     comments = t.comments if post_id is None else t.comments.filter(F.col("post_id") == post_id)
     forest = _thread_forest(comments)
-    keyed = comments.select("id", "created", "username", "content", "level")
-    order_key = keyed.select(F.col("id").alias("k_id"), F.struct("created", "id").alias("k"))
+    order_key = comments.select(F.col("id").alias("k_id"), F.struct("created", "id").alias("k"))
     steps = forest.select("id", "post_id", F.posexplode(F.reverse("path")).alias("pos", "node"))
     keys = (steps.join(order_key, steps["node"] == order_key["k_id"])
             .groupBy("id", "post_id").agg(F.sort_array(F.collect_list(F.struct("pos", "k"))).alias("__k"))
             .select("id", "post_id", F.transform("__k", lambda e: e["k"]).alias("sort_key"),
                     (F.size("__k") - 1).alias("depth")))
     body = F.to_json(F.struct("id", "username", "created", "level", "content"))
-    opened = F.concat(F.expr("substring(__body, 1, length(__body) - 1)"), F.lit(',"replies":['))
-    w = Window.partitionBy("post_id").orderBy("sort_key")
-    prev = F.lag("depth").over(w)
-    closes = F.when(prev.isNull(), F.lit("")).when(
-        F.col("depth") > prev, F.lit("")).otherwise(
-        F.concat(F.expr("repeat(']}', prev_depth - depth + 1)"), F.lit(",")))
-    pieces = (keys.join(keyed.select("id", "created", "username", "content", "level"), "id")
-              .withColumn("__body", body)
-              .withColumn("prev_depth", prev)
-              .withColumn("__piece", F.concat(closes, opened))
-              .withColumn("__rn", F.row_number().over(w)))
-    return (pieces.groupBy("post_id")
-            .agg(F.sort_array(F.collect_list(F.struct("__rn", "__piece", "depth"))).alias("__p"),
-                 F.count(F.lit(1)).alias("n_comments"))
-            .select("post_id", "n_comments",
-                    F.concat(F.lit("["), F.array_join(F.transform("__p", lambda e: e["__piece"]), ""),
-                             F.expr("repeat(']}', element_at(__p, -1).depth + 1)"), F.lit("]")).alias("thread")))
+    # The task number of a row depends on sampled range bounds, so the rows are checkpointed with it.
+    rows = (keys.join(comments.select("id", "created", "username", "content", "level"), "id")
+            .select("post_id", "sort_key", "depth", body.alias("body"))
+            .repartitionByRange("post_id", "sort_key")
+            .withColumn("part", F.spark_partition_id())
+            .checkpoint())
+    parts = rows.groupBy("post_id", "part").agg(F.count(F.lit(1)).alias("n"), F.max_by("depth", "sort_key").alias("last_depth"))
+    by_part = Window.partitionBy("post_id").orderBy("part")
+    carried = parts.select(
+        "post_id", "part", F.coalesce(F.sum("n").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lag("last_depth").over(by_part).alias("depth_before"), F.lead("part").over(by_part).isNull().alias("last_part"))
+    in_part = Window.partitionBy("post_id", "part").orderBy("sort_key")
+    placed = (rows.withColumn("place", F.row_number().over(in_part))
+              .withColumn("own_before", F.lag("depth").over(in_part))
+              .withColumn("last_row", F.lead("depth").over(in_part).isNull())
+              .join(carried, ["post_id", "part"])
+              .withColumn("prev_depth", F.coalesce("own_before", "depth_before")))
+    closes = (F.when(F.col("prev_depth").isNull(), "[").when(F.col("depth") > F.col("prev_depth"), "")
+              .otherwise(F.concat(F.expr("repeat(']}', prev_depth - depth + 1)"), F.lit(","))))
+    opened = F.concat(F.expr("substring(body, 1, length(body) - 1)"), F.lit(',"replies":['))
+    end = F.when(F.col("last_row") & F.col("last_part"), F.concat(F.expr("repeat(']}', depth + 1)"), F.lit("]"))).otherwise("")
+    return placed.select("post_id", (F.col("before") + F.col("place")).cast("bigint").alias("position"),
+                         F.concat(closes, opened, end).alias("piece"))
 
 
 def chain_tree_json(chains: DataFrame, comments: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 from collections import defaultdict
 
@@ -95,6 +96,17 @@ def test_deepest_comment_tree(spark, request, which):
     assert [r for r in rows if r["period"] == "all"][0]["deepest_level"] == max_level
 
 
+def _threads_from_pieces(rows):
+    """The parsed thread of each post; positions must run from 1 without gaps."""
+    pieces = defaultdict(list)
+    for r in rows:
+        pieces[r["post_id"]].append((r["position"], r["piece"]))
+    for post, found in pieces.items():
+        found.sort()
+        assert [position for position, _ in found] == list(range(1, len(found) + 1))
+        yield post, json.loads("".join(piece for _, piece in found))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_thread_json_nests_every_reply_under_its_parent(spark, request, which):
     data_dir = request.getfixturevalue(which)
@@ -107,8 +119,8 @@ def test_thread_json_nests_every_reply_under_its_parent(spark, request, which):
             seen[item["id"]] = (parent, post)
             visit(item["replies"], item["id"], post)
 
-    for r in th.thread_json(spark, data_dir).collect():
-        visit(json.loads(r["thread"]), None, r["post_id"])
+    for post, thread in _threads_from_pieces(th.thread_json(spark, data_dir).collect()):
+        visit(thread, None, post)
     assert set(seen) == set(comments)
     for cid, (parent, post) in seen.items():
         c = comments[cid]
@@ -118,3 +130,27 @@ def test_thread_json_nests_every_reply_under_its_parent(spark, request, which):
         else:
             p = c["parent_comment"]
             assert p is None or p not in comments or comments[p]["post_id"] != c["post_id"]
+
+
+def test_thread_json_cuts_cycles_only_and_spreads_a_thread(spark, tmp_path):
+    # Made-up thread: 500 and 501 reply to each other, 400 hangs on them; 300 other comments in chains of three.
+    created = dt.datetime(2026, 1, 1)
+    parents = {500: 501, 501: 500, 400: 500} | {i: i - 1 if i % 3 else None for i in range(1200, 1500)}
+    rows = [(i, "Some words", created, 0, p, 7, 2, "someone") for i, p in parents.items()]
+    columns = "id bigint, content string, created timestamp, level int, parent_comment bigint, post_id bigint, total_word_count int, username string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/comments.parquet")
+    kept = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = dict(_threads_from_pieces(th.thread_json(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", kept)
+    seen = {}
+
+    def visit(items, parent):
+        for item in items:
+            seen[item["id"]] = parent
+            visit(item["replies"], item["id"])
+
+    visit(found[7], None)
+    assert seen == parents | {500: None}
