@@ -105,9 +105,12 @@ def sharded(docs: DataFrame, key: str, size: str, shards: int = SHARDS, toleranc
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and place in it, with shards of nearly equal bytes in the order of document ids."""
+    """Every document's shard and place in it, with shards of nearly equal bytes in the order of document ids.
+
+    The documents are sharded with their texts; the checksum is that of the text that arrived in the shard.
+    """
     docs = read_corpus(spark, data_dir, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+        "doc_id", "text", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"))
     return sharded(docs, "doc_id", "size").select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -172,6 +172,15 @@ def test_shards(spark, odd, empty):
     assert shards.sharded(empty.selectExpr("doc_id", "1 as size"), "doc_id", "size").count() == 0
 
 
+def test_shard_checksums_are_of_the_texts_that_arrive(spark, odd, tmp_path, monkeypatch):
+    data_dir = tables(tmp_path, spark, documents=odd)
+    found = shards.sharded_documents(spark, data_dir).select("doc_id", "text_crc32")
+    assert rows_of(found) == sorted(((i, zlib.crc32((t or "").encode())) for i, t in ODD), key=repr)
+    whole = shards.sharded
+    monkeypatch.setattr(shards, "sharded", lambda docs, *args: whole(docs, *args).selectExpr("* except (text)", "'lost' as text"))
+    assert {r.text_crc32 for r in shards.sharded_documents(spark, data_dir).collect()} == {zlib.crc32(b"lost")}
+
+
 def test_byte_pair_codec(odd, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
