@@ -135,7 +135,7 @@ def _index_part(table: pa.Table) -> pa.Table:
 
 def live_texts(rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     """The index of ``rows`` (row, doc_id, digest in hexadecimal) without those in ``removed`` (likewise): digest
-    (binary), group_size, the number of live rows with it, and keep_row, the row with the smallest doc_id among those added."""
+    (binary), group_size, the number of live rows with it, and keep_row, the one of them with the smallest doc_id (null ids last)."""
     events = rows.select("row", "doc_id", "digest", F.lit(False).alias("removed"))
     if removed is not None:
         events = events.unionByName(removed.select("row", "doc_id", "digest", F.lit(True).alias("removed")))
@@ -143,8 +143,15 @@ def live_texts(rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     columns = "digest binary, removed boolean, missing boolean, doc_id long, row long, n long"
     counted = events.select(F.unhex("digest").alias("digest"), "removed", F.col("doc_id").isNull().alias("missing"),
                             F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), "row").mapInArrow(_counted, columns)
-    return (counted.groupBy(F.pmod(F.xxhash64("digest"), F.lit(parts)).alias("part"))
-            .applyInArrow(lambda t: _index_part(t), "digest binary, group_size long, keep_row long"))
+    index = (counted.groupBy(F.pmod(F.xxhash64("digest"), F.lit(parts)).alias("part"))
+             .applyInArrow(lambda t: _index_part(t), "digest binary, group_size long, keep_row long"))
+    if removed is None:
+        return index
+    # The index knows only the first row added of each text, which may be gone: choose again where rows were removed.
+    left = (rows.join(removed.select("row"), "row", "left_anti").join(removed.select("digest").distinct(), "digest", "left_semi")
+            .groupBy(F.unhex("digest").alias("digest"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first_left")))
+    return index.join(left, "digest", "left").select("digest", "group_size", F.coalesce("first_left", "keep_row").alias("keep_row"))
 
 
 def exact_duplicates(rows: DataFrame) -> DataFrame:

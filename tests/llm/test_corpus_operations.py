@@ -76,6 +76,8 @@ def test_removed_rows_leave_the_index(spark):
     rows = spark.createDataFrame([(1, 1, "aa" * 32), (2, 2, "aa" * 32), (3, 3, "bb" * 32)], "row long, doc_id long, digest string")
     live = exact_dedup.live_texts(rows, rows.where("row > 1")).collect()
     assert [(bytes(r.digest), r.group_size) for r in live] == [(b"\xaa" * 32, 1)]
+    live = exact_dedup.live_texts(rows, rows.where("row = 1")).collect()
+    assert {(bytes(r.digest), r.group_size, r.keep_row) for r in live} == {(b"\xaa" * 32, 1, 2), (b"\xbb" * 32, 1, 3)}
 
 
 def test_repeated_passages(odd, empty):
