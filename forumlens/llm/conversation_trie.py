@@ -37,13 +37,12 @@ BLOCK = 4096
 IDS_SHIFT = 14
 
 
-def _power(n: Column, base: int = BASE) -> Column:
-    """``base`` to the power of ``n`` (below 2^31) modulo the prime."""
-    out = F.lit(1).cast("long")
+def _power(exponent: str, base: int = BASE) -> Column:
+    """``base`` to the power of the SQL expression ``exponent`` (below 2^31) modulo the prime."""
+    out = "1L"
     for bit in range(31):
-        factor = F.when(n.bitwiseAND(F.lit(1 << bit)) != 0, F.lit(pow(base, 1 << bit, PRIME))).otherwise(F.lit(1))
-        out = out * factor % PRIME
-    return out
+        out = f"({out} * if(({exponent}) & {1 << bit} != 0, {pow(base, 1 << bit, PRIME)}L, 1L) % {PRIME})"
+    return F.expr(out)
 
 
 def ordered_turns(conversations: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def _prefixes(turns: DataFrame, seed: int) -> DataFrame:
                         F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"),
                         *(h.alias(lane) for h, lane in zip(hashes, LANES)))
     here = Window.partitionBy("conv_id", "part").orderBy("turn_row")
-    rows = rows.withColumn("place", F.row_number().over(here)).withColumn("power", _power(F.col("place") - 1))
+    rows = rows.withColumn("place", F.row_number().over(here)).withColumn("power", _power("place - 1"))
     rows = rows.withColumns({lane: F.sum(F.col(lane) * F.col("power") % PRIME).over(here) % PRIME for lane in LANES})
 
     # Conversations cut by a border between parts: at most one for each border.
@@ -73,7 +72,7 @@ def _prefixes(turns: DataFrame, seed: int) -> DataFrame:
     pieces = rows.join(F.broadcast(cut.select("conv_id")), "conv_id").groupBy("conv_id", "part").agg(
         F.max("place").alias("n"), *(F.max_by(lane, "place").alias(lane) for lane in LANES))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).withColumn("shift", _power(F.col("before")))
+    pieces = pieces.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).withColumn("shift", _power("before"))
     carried = pieces.select("conv_id", "part", "before", "shift", *(
         F.coalesce(F.sum(F.col(lane) * F.col("shift") % PRIME).over(earlier) % PRIME, F.lit(0)).alias(f"{lane}_before")
         for lane in LANES))
@@ -106,7 +105,7 @@ def _rebuilt(turns: DataFrame, family: int, heads: int) -> DataFrame:
     joint = convs.select("conv_id", "turns", "head", "taken", "length", F.try_element_at("tops", F.lit(-1)).alias("top"), *(
         f"{lane}_own" for lane in LANES))
     # The own turns' sums begin at power `head`; in the rebuilt conversation they begin at power `taken`.
-    shift = _power(F.col("head") - F.col("taken"), pow(BASE, -1, PRIME))
+    shift = _power("head - taken", pow(BASE, -1, PRIME))
     later = attached(turns, joint, ["conv_id"], "turns", turns.count()).where("place > head").withColumn("shift", shift)
     later = later.select("conv_id", "length", (F.col("place") - F.col("head") + F.col("taken")).alias("depth"), "turn_row", "words", *(
         ((F.coalesce(F.col("top")[lane], F.lit(0)) + (F.col(lane) - F.col(f"{lane}_own") + PRIME) % PRIME * F.col("shift"))
