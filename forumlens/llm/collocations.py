@@ -140,18 +140,17 @@ class PhraseTrie:
         parent, child = np.unique(np.stack((states, codes)), axis=1)
         begins = np.flatnonzero(np.concatenate(([True], parent[1:] != parent[:-1])))
         sizes = np.diff(np.append(begins, len(parent)))
-        free = np.flatnonzero(self.check < 0)
-        free = free[free > len(self.symbols)]
-        seek = 0
-        # States with many children are placed first, while there is room.
-        for begin, size in sorted(zip(begins.tolist(), sizes.tolist()), key=lambda x: -x[1]):
+        # States with many children are placed first, while there is room; the search for one of about the same size goes on
+        # where the last one ended.
+        at, reset = 0, 0
+        for begin, size in sorted(zip(begins[sizes > 1].tolist(), sizes[sizes > 1].tolist()), key=lambda x: -x[1]):
+            if 2 * size <= reset or not reset:
+                at, reset, free = 0, size, self._free()
             wanted = child[begin:begin + size]
-            while self.check[free[seek]] >= 0:
-                seek += 1
-            at = seek
             while True:
                 while at + 256 > len(free) or free[at + 255] + len(self.symbols) >= len(self.check):
                     self._grow()
+                    at, free = 0, free[at:][self.check[free[at:]] < 0]
                     free = np.concatenate((free, np.arange(len(self.check) // 2, len(self.check))))
                 bases = free[at:at + 256] - wanted[0]
                 fits = np.flatnonzero((self.check[bases[:, None] + wanted] < 0).all(axis=1))
@@ -160,29 +159,44 @@ class PhraseTrie:
                 at += 256
             self.base[parent[begin]] = bases[fits[0]]
             self.check[bases[fits[0]] + wanted] = parent[begin]
+        single = begins[sizes == 1]
+        while len(free := self._free()) < len(single) + len(self.symbols):
+            self._grow()
+        self.base[parent[single]] = free[:len(single)] - child[single]
+        self.check[free[:len(single)]] = parent[single]
         return self.base[states] + codes
 
+    def _free(self) -> np.ndarray:
+        free = np.flatnonzero(self.check < 0)
+        return free[free > len(self.symbols)]
+
     def _grow(self) -> None:
         self.base = np.concatenate((self.base, np.zeros(len(self.base), np.int64)))
         self.check = np.concatenate((self.check, np.full(len(self.check), -1, np.int64)))
 
-    def _codes(self, hashes: np.ndarray) -> np.ndarray:
-        """Codes of symbols; 0 for those that no phrase has."""
-        at = np.minimum(np.searchsorted(self.symbols, hashes), len(self.symbols) - 1)
-        return np.where(self.symbols[at] == hashes, at + 1, 0)
-
-    def matches(self, lang_hashes: np.ndarray, hashes: np.ndarray, pieces: np.ndarray, words: int) -> np.ndarray:
-        """The phrase at every position where one begins."""
-        codes = self._codes(hashes)
-        at = np.flatnonzero(codes[:max(0, len(codes) - words + 1)])
-        at = at[pieces[at] == pieces[at + words - 1]]
-        states = np.zeros(len(at), np.int64)
-        for level in range(words + 1):
-            step = self._codes(lang_hashes[at]) if level == 0 else codes[at + level - 1]
-            to = self.base[states] + step
-            on = (step > 0) & (self.check[to] == states)
-            at, states = at[on], to[on]
-        return self.phrase[states]
+    def tables(self) -> tuple[np.ndarray, ...]:
+        """Plain arrays, which tasks can read without this library."""
+        return self.symbols, self.base, self.check, self.phrase
+
+
+def trie_matches(tables, lang_hashes: np.ndarray, hashes: np.ndarray, pieces: np.ndarray, words: int) -> np.ndarray:
+    """The phrase at every position where one begins."""
+    symbols, base, check, phrase = tables
+
+    def codes_of(hashes):
+        at = np.minimum(np.searchsorted(symbols, hashes), len(symbols) - 1)
+        return np.where(symbols[at] == hashes, at + 1, 0)
+
+    codes = codes_of(hashes)
+    at = np.flatnonzero(codes[:max(0, len(codes) - words + 1)])
+    at = at[pieces[at] == pieces[at + words - 1]]
+    states = np.zeros(len(at), np.int64)
+    for level in range(words + 1):
+        step = codes_of(lang_hashes[at]) if level == 0 else codes[at + level - 1]
+        to = base[states] + step
+        on = (step > 0) & (check[to] == states)
+        at, states = at[on], to[on]
+    return phrase[states]
 
 
 def _phrase_counts(texts: DataFrame, candidates: DataFrame, words: int, min_count: int) -> DataFrame:
@@ -194,14 +208,14 @@ def _phrase_counts(texts: DataFrame, candidates: DataFrame, words: int, min_coun
         if not mine.num_rows:
             continue
         langs, phrases = mine["lang"].to_pylist(), mine["phrase"].to_pylist()
-        trie = texts.sparkSession.sparkContext.broadcast(PhraseTrie(langs, phrases))
+        trie = texts.sparkSession.sparkContext.broadcast(PhraseTrie(langs, phrases).tables())
         names = texts.sparkSession.createDataFrame(pa.table({"id": np.arange(len(langs)), "lang": mine["lang"], "phrase": mine["phrase"]}))
 
         def count(batches, trie=trie, size=len(langs)):
             total = np.zeros(size, np.int64)
             for batch in batches:
                 for _, _, hashes, _, lang_hashes, pieces in _runs(batch):
-                    total += np.bincount(trie.value.matches(lang_hashes, hashes, pieces, words), minlength=size)
+                    total += np.bincount(trie_matches(trie.value, lang_hashes, hashes, pieces, words), minlength=size)
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "f"])
 
