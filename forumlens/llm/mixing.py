@@ -125,9 +125,10 @@ def mixed(docs: DataFrame, sources: str, size: str, key: str = "doc_id", weights
     group = F.pmod("place", F.lit(rows.count() // GROUP_ROWS + 1))
     groups = rows.groupBy("pattern", group.alias("edge")).agg(F.sum("size").alias("size"))
     earlier = Window.partitionBy("pattern").orderBy("edge").rowsBetween(Window.unboundedPreceding, -1)
-    edges = groups.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).join(plan, "pattern").where(
+    edges = groups.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).join(F.broadcast(plan), "pattern").where(
         "before <= more and more < before + size").select("pattern", "edge", (F.col("more") - F.col("before")).alias("rest"))
-    planned = rows.join(plan.join(edges, "pattern", "left"), "pattern").withColumn("group", group)
+    # The plan has a row for each pattern, which the driver has held already.
+    planned = rows.join(F.broadcast(plan.join(edges, "pattern", "left")), "pattern").withColumn("group", group)
     in_order = Window.partitionBy("pattern").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
     at_edge = planned.where("group = edge").withColumn("rest", F.col("rest") - F.coalesce(F.sum("size").over(in_order), F.lit(0)))
     result = ["doc", "source_sizes", "targets"]
