@@ -1,13 +1,14 @@
 """Phrases whose words stand together far more often than by chance, per language.
 
 A phrase can only be frequent if its first and its last words, one fewer each, are frequent too (Apriori).  So phrases are found
-by length: frequent pairs of words first, then candidates of three words made of two frequent pairs that overlap, and so on.
-Candidates are counted with double-array tries that every task holds: a trie's states advance for all positions of a run of
-texts at once, one word at a time, and the positions that reach a phrase's last state are counted.  Where there are more
-candidates than a trie may hold, they are dealt to several, which are counted one after the other, so memory stays bounded.
-
-Pairs have no candidates: all pairs of frequent words would be far more than there are in the texts.  They are counted where
-they occur, behind a filter of fixed size that knows the frequent words.  Words are told apart by 64-bit hashes while counting.
+by length.  All frequent phrases of one length are put into a double-array trie that every task holds; its states advance for all
+positions of a run of texts at once, one word at a time.  Where a position and the next one both reach a phrase's last state,
+the two phrases make up a candidate that is one word longer.  Tasks count these pairs of states, and their counts are summed up.
+
+Candidates are thus those that occur, not all that two frequent phrases could make up, which are far more.  Where there are more
+phrases than a trie may hold, they are dealt to several by the words that a candidate's two phrases share, and the tries are used
+one after the other, so memory stays bounded.  Pairs share no word; their words are looked up in a filter of fixed size instead
+of a trie.  Words are told apart by 64-bit hashes while counting.
 """
 
 from __future__ import annotations
@@ -180,7 +181,7 @@ class PhraseTrie:
 
 
 def trie_matches(tables, lang_hashes: np.ndarray, hashes: np.ndarray, pieces: np.ndarray, words: int) -> np.ndarray:
-    """The phrase at every position where one begins."""
+    """For every position, the phrase of so many words that begins there, or -1."""
     symbols, base, check, phrase = tables
 
     def codes_of(hashes):
@@ -196,32 +197,46 @@ def trie_matches(tables, lang_hashes: np.ndarray, hashes: np.ndarray, pieces: np
         to = base[states] + step
         on = (step > 0) & (check[to] == states)
         at, states = at[on], to[on]
-    return phrase[states]
-
-
-def _phrase_counts(texts: DataFrame, candidates: DataFrame, words: int, min_count: int) -> DataFrame:
-    """(lang, phrase, f) of the frequent ones among ``candidates`` (lang, phrase) of so many words."""
-    tries = candidates.count() // TRIE_PHRASES + 1
+    found = np.full(len(hashes), -1, np.int64)
+    found[at] = phrase[states]
+    return found
+
+
+def _longer_phrases(texts: DataFrame, phrases: DataFrame, words: int, min_count: int) -> DataFrame:
+    """(lang, phrase, f) of the frequent phrases one word longer than ``phrases`` (lang, phrase), which have ``words`` words."""
+    phrases = saved(phrases.select(F.monotonically_increasing_id().alias("id"), "lang", "phrase"), "collocations")
+    tries = 2 * phrases.count() // TRIE_PHRASES + 1
+    # A candidate's first phrase ends, and its second one begins, with the words that decide on its trie.
+    ends, begins = F.expr("substring(phrase, locate(' ', phrase) + 1)"), F.substring_index("phrase", " ", words - 1)
+    dealt = phrases.select("*", *(F.pmod(F.xxhash64("lang", shared), F.lit(tries)).alias(name)
+                                  for shared, name in ((ends, "first"), (begins, "second"))))
     counted = []
     for i in range(tries):
-        mine = candidates.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == i).toArrow()
+        mine = dealt.where((F.col("first") == i) | (F.col("second") == i)).toArrow()
         if not mine.num_rows:
             continue
-        langs, phrases = mine["lang"].to_pylist(), mine["phrase"].to_pylist()
-        trie = texts.sparkSession.sparkContext.broadcast(PhraseTrie(langs, phrases).tables())
-        names = texts.sparkSession.createDataFrame(pa.table({"id": np.arange(len(langs)), "lang": mine["lang"], "phrase": mine["phrase"]}))
+        trie = PhraseTrie(mine["lang"].to_pylist(), mine["phrase"].to_pylist()).tables()
+        known = texts.sparkSession.sparkContext.broadcast(
+            (trie, mine["id"].to_numpy(), mine["first"].to_numpy() == i, mine["second"].to_numpy() == i))
 
-        def count(batches, trie=trie, size=len(langs)):
-            total = np.zeros(size, np.int64)
+        def count(batches, known=known):
+            trie, ids, first, second = known.value
             for batch in batches:
                 for _, _, hashes, _, lang_hashes, pieces in _runs(batch):
-                    total += np.bincount(trie_matches(trie.value, lang_hashes, hashes, pieces, words), minlength=size)
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "f"])
-
-        sums = texts.mapInArrow(count, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
-        counted.append(sums.where(F.col("f") >= min_count).join(names, "id").select("lang", "phrase", "f"))
-    return reduce(DataFrame.unionByName, counted) if counted else candidates.withColumn("f", F.lit(0).cast("long"))
+                    found = trie_matches(trie, lang_hashes, hashes, pieces, words)
+                    at = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
+                    at = at[first[found[at]] & second[found[at + 1]]]
+                    pairs, n = np.unique(found[at] * len(ids) + found[at + 1], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[pairs // len(ids)]), pa.array(ids[pairs % len(ids)]), pa.array(n)], ["id", "next", "f"])
+
+        counted.append(texts.mapInArrow(count, "id long, next long, f long").groupBy("id", "next").agg(F.sum("f").alias("f"))
+                       .where(F.col("f") >= min_count))
+    if not counted:
+        return phrases.select("lang", "phrase", F.lit(0).cast("long").alias("f"))
+    last = phrases.select(F.col("id").alias("next"), F.substring_index("phrase", " ", -1).alias("last"))
+    return reduce(DataFrame.unionByName, counted).join(phrases, "id").join(last, "next").select(
+        "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "f")
 
 
 def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -233,12 +248,7 @@ def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT, max_words: in
     longest = saved(_pair_counts(texts, words, min_count), "collocations")
     for size in range(2, max_words + 1):
         if size > 2:
-            # Phrases of one word fewer that overlap in all but their first and last words.
-            left = longest.select("lang", "phrase", F.expr("substring(phrase, locate(' ', phrase) + 1)").alias("shared"))
-            right = longest.select("lang", F.substring_index("phrase", " ", size - 2).alias("shared"),
-                                   F.substring_index("phrase", " ", -1).alias("last"))
-            candidates = left.join(right, ["lang", "shared"]).select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"))
-            longest = saved(_phrase_counts(texts, saved(candidates, "collocations"), size, min_count), "collocations")
+            longest = saved(_longer_phrases(texts, longest, size - 1, min_count), "collocations")
         found.append(longest.select("lang", F.lit(size).alias("words"), "phrase", "f"))
     return reduce(DataFrame.unionByName, found), counts.groupBy("lang").agg(F.sum("f").alias("n"))
 

@@ -58,7 +58,8 @@ def test_trie_finds_exactly_its_phrases():
     import pyarrow as pa
     batch = pa.record_batch({"lang": ["en", "fr"], "text": [" ".join(text)] * 2})
     (_, _, hashes, _, lang_hashes, pieces), = collocations._runs(batch)
-    found = np.bincount(collocations.trie_matches(trie.tables(), lang_hashes, hashes, pieces, 3), minlength=len(phrases))
+    found = collocations.trie_matches(trie.tables(), lang_hashes, hashes, pieces, 3)
+    found = np.bincount(found[found >= 0], minlength=len(phrases))
     known = Counter(" ".join(text[i:i + 3]) for i in range(len(text) - 2))
     assert found.tolist() == [known[p] for p in phrases]
 
