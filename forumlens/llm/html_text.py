@@ -7,20 +7,21 @@ is the threshold: below every element that reaches it, the one with the largest
 
 Elements that by their name or class hold menus, headers, footers, side bars, notices, adverts, forms or reader comments are
 left out, unless the page's densest text stands in them: a form can wrap a whole page, and a class can say that an article has
-a side bar.
+a side bar.  Only blocks are left out: words within a sentence belong to it, whatever their element is called.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from html.parser import HTMLParser
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forumlens.functions.html import TolerantParser
 from forumlens.llm.corpus import read_corpus
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,9 +36,13 @@ ENDED_BY = {
     "td": frozenset({"td", "th", "tr", "tbody", "tfoot"}), "th": frozenset({"td", "th", "tr", "tbody", "tfoot"}),
     "tr": frozenset({"tr", "tbody", "tfoot"}), "head": frozenset({"body"}),
 }
+# Elements whose inside ends nothing outside of them.
+KEEPS_OPEN = frozenset("div article section table body ul ol".split())
 # All that can stand in a head; anything else ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that can belong to an article whose main part stands next to them.
+BESIDE = HEADINGS | frozenset("p blockquote pre ul ol dl table figure".split())
 # Words in class, id or role that mark what surrounds an article.
 SURROUNDINGS = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|foot(?:er)?|masthead
 |site-?header|page-?header|sidebar\w*|side|aside|complementary|widgets?|cookies?|consent|gdpr|notices?|newsletter|subscri\w+|signup|login|
@@ -52,50 +57,56 @@ LEFT = object()
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "skipped", "marked", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "ends", "in_article", "parts", "skipped", "marked", "chars", "tags", "link_chars", "link_tags",
+                 "density", "density_sum")
 
     def __init__(self, tag: str, parent: "Element | None", skipped: bool = False, marked: bool = False):
         self.tag, self.parent, self.skipped, self.marked = tag, parent, skipped, marked
+        # The innermost element from here up that another one's beginning can end, or that keeps those around it open.
+        self.ends = self if parent is None or tag in ENDED_BY or tag in KEEPS_OPEN else parent.ends
+        self.in_article = tag == "article" or parent is not None and parent.in_article
         self.parts: list[Element | str] = []
 
 
-class PageTree(HTMLParser):
+class PageTree(TolerantParser):
     """The elements of a page; what is never closed ends with its parent, and stray end tags are ignored."""
 
-    def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str | None):
+        super().__init__()
         self.root = self.at = Element("html", None)
-        self.feed(html)
-        self.close()
+        self.open = Counter()
+        self.parse_whole(html)
+
+    def _leave(self, element: Element) -> None:
+        """Go on after ``element``, which is open."""
+        while self.at is not element.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+
+    def _ended_by(self, tag: str) -> Element | None:
+        at = self.at.ends
+        while tag not in ENDED_BY.get(at.tag, ()):
+            if at.tag in KEEPS_OPEN or at.parent is None:
+                return None
+            at = at.parent.ends
+        return at
 
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
         if self.at.tag == "head" and tag not in IN_HEAD:
-            self.at = self.at.parent
-        ended = self.at
-        while ended.tag not in ("div", "article", "section", "table", "body", "html", "ul", "ol"):
-            if tag in ENDED_BY.get(ended.tag, ()):
-                self.at = ended.parent
-                break
-            ended = ended.parent
-        else:
-            if tag in ENDED_BY.get(ended.tag, ()):
-                self.at = ended.parent
+            self._leave(self.at)
+        while (ended := self._ended_by(tag)) is not None:
+            self._leave(ended)
         # The id of a heading is made from its words, for links to it.
         marks = " ".join(v for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag not in HEADINGS))
-        marked = (tag in ASIDE or tag == "header" and not self._within("article")
-                  or tag not in MAIN and bool(marks) and SURROUNDINGS.search(marks) is not None)
+        marked = (tag in ASIDE or tag == "header" and not self.at.in_article
+                  or tag in BLOCKS and tag not in MAIN and bool(marks) and SURROUNDINGS.search(marks) is not None)
         element = Element(tag, self.at, tag in SILENT or any(k == "hidden" for k, _ in attrs), marked)
         self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
-
-    def _within(self, tag: str) -> bool:
-        at = self.at
-        while at is not None and at.tag != tag:
-            at = at.parent
-        return at is not None
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -103,15 +114,15 @@ class PageTree(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        at = self.at
-        while at is not None and at.tag != tag:
-            at = at.parent
-        if at is not None and at.parent is not None:
-            self.at = at.parent
+        if self.open[tag]:
+            at = self.at
+            while at.tag != tag:
+                at = at.parent
+            self._leave(at)
 
     def handle_data(self, data):
         if self.at.tag == "head" and not data.isspace():
-            self.at = self.at.parent
+            self._leave(self.at)
         self.at.parts.append(data)
 
 
@@ -184,7 +195,15 @@ def _article(order: list[Element]) -> set[Element]:
     while at.parent is not None:
         at = at.parent
         threshold = min(threshold, at.density)
-    return {best_below[e] for e in order if e.density >= threshold and best_below[e].density_sum}
+    dense = {best_below[e] for e in order if e.density >= threshold and best_below[e].density_sum}
+    # All of an `article` or `main` element belongs together.  Without one, headings, paragraphs and the like beside a dense
+    # element do, unless they are mostly links.
+    whole = {}
+    for e in order:
+        whole[e] = e if e.tag in ("article", "main") else whole.get(e.parent)
+    beside = {d.parent for d in dense if whole[d] is None and d.parent is not None}
+    return {whole[d] or d for d in dense} | {
+        e for parent in beside for e in _inner(parent) if e.tag in BESIDE and 2 * e.link_chars <= e.chars}
 
 
 def _blocks(root: Element, article: set[Element]) -> list[str]:
@@ -220,7 +239,7 @@ def _blocks(root: Element, article: set[Element]) -> list[str]:
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks, joined by an empty line.  Null, empty pages and pages without text give ''."""
-    order = _preorder(PageTree(html or "").root)
+    order = _preorder(PageTree(html).root)
     _measure(order)
     order = _without_surroundings(order)
     return "\n\n".join(_blocks(order[0], _article(order)))
