@@ -51,6 +51,22 @@ def _anchors(words, hashes):
     return at, window_hashes(hashes, ANCHOR)[at]
 
 
+def _repeated(runs: list) -> np.ndarray:
+    """Anchors that occur more than once in these runs of texts, each given as (words, hashes, anchor positions, anchors)."""
+    here, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(r[3] for r in runs)]), return_counts=True)
+    return here[counts > 1]
+
+
+def _windows_near(known: np.ndarray, words, hashes, at, anchors) -> np.ndarray:
+    """Where windows begin that lie within a text and have one of the ``known`` anchors at one of their first positions."""
+    whole = within_text(words, WINDOW)
+    near = np.zeros(len(whole) + PERIOD, bool)
+    for back in range(PERIOD):
+        start = at[_among(anchors, known)] - back
+        near[start[(start >= 0) & (start < len(whole))]] = True
+    return np.flatnonzero(near[:len(whole)] & whole)
+
+
 def _messages(part: int, hashes: np.ndarray, groups: int, ids: np.ndarray | None = None) -> pa.Table:
     """Distinct hashes (and the smallest id each came with) as one row per hash group."""
     if ids is None:
@@ -139,36 +155,33 @@ def repeated_words(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     def send_windows(table, answers):
         if not table.num_rows:
             return _messages(0, np.zeros(0, np.uint64), groups, np.zeros(0, np.int64))
-        runs = [(ids, words, hashes, *_anchors(words, hashes)) for _, ids, _, words, hashes in _windows(table)]
-        here, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(r[-1] for r in runs)]), return_counts=True)
-        known = np.union1d(_received(answers), here[counts > 1])
+        ids, runs = zip(*((ids, (words, hashes, *_anchors(words, hashes))) for _, ids, _, words, hashes in _windows(table)))
+        known = np.union1d(_received(answers), _repeated(runs))
         sent, sent_ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for ids, words, hashes, at, anchors in runs:
-            whole = within_text(words, WINDOW)
-            near = np.zeros(len(whole) + PERIOD, bool)
-            for back in range(PERIOD):
-                start = at[_among(anchors, known)] - back
-                near[start[(start >= 0) & (start < len(whole))]] = True
-            start = np.flatnonzero(near[:len(whole)] & whole)
-            sent.append(window_hashes(hashes, WINDOW)[start])
-            sent_ids.append(ids[words.rows()[start]])
+        for doc_ids, run in zip(ids, runs):
+            start = _windows_near(known, *run)
+            sent.append(window_hashes(run[1], WINDOW)[start])
+            sent_ids.append(doc_ids[run[0].rows()[start]])
         return _messages(table["part"][0].as_py(), np.concatenate(sent), groups, np.concatenate(sent_ids))
 
     def remove(table, answers):
-        earlier, seen = _received(answers), np.zeros(0, np.uint64)
+        earlier = _received(answers)
         runs = list(_windows(table)) if table.num_rows else []
-        every = np.concatenate([np.zeros(0, np.uint64),
-                                *(window_hashes(r[4], WINDOW)[within_text(r[3], WINDOW)] for r in runs)])
-        # First occurrence within this part; what another part has earlier is no first occurrence at all.
+        anchored = [(words, hashes, *_anchors(words, hashes)) for *_, words, hashes in runs]
+        # Two equal windows of this part share an anchor that occurs twice in it, so others cannot repeat here.  Of those
+        # that can, the first one stays, unless another part has it earlier.
+        known = _repeated(anchored)
+        windows = [(start := _windows_near(known, *run), window_hashes(run[1], WINDOW)[start]) for run in anchored]
+        every = np.concatenate([np.zeros(0, np.uint64), *(w for _, w in windows)])
         _, first = np.unique(every, return_index=True)
         repeated = np.ones(len(every), bool)
         repeated[first] = False
-        repeated |= _among(every, earlier)
         out, done = [], 0
-        for _, ids, data, words, hashes in runs:
-            start = np.flatnonzero(within_text(words, WINDOW))
-            hit = start[repeated[done:done + len(start)]]
+        for (_, ids, data, words, hashes), (start, _) in zip(runs, windows):
+            here = start[repeated[done:done + len(start)]]
             done += len(start)
+            elsewhere = np.flatnonzero(_among(window_hashes(hashes, WINDOW), earlier) & within_text(words, WINDOW))
+            hit = np.union1d(here, elsewhere)
             edge = np.bincount(hit, minlength=len(hashes) + 1) - np.bincount(hit + WINDOW, minlength=len(hashes) + 1)
             gone = np.cumsum(edge)[:-1] > 0
             text = data.tobytes()

@@ -98,6 +98,12 @@ def test_repeated_passages(odd, empty):
     assert repeated_spans.repeated_words(empty).count() == 0
 
 
+def test_repeated_passages_are_found_through_anchors_alone(odd, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "COVER", ())
+    for part_bytes in (repeated_spans.PART_BYTES, 5_000):
+        assert repeated_spans.repeated_words(odd, part_bytes).where("n_removed > 0").count() == 0
+
+
 def test_benchmark_passages(spark, odd, empty):
     items = [(1, PASSAGE), (2, "É a"), (2, "A B"), (3, None), (None, "x"), (4, " ".join(WORDS[50:63]))]
     rx = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
