@@ -21,9 +21,9 @@ NON_SPACE_PATTERN = r"[^\s\x{85}\p{Z}\x{1c}-\x{1f}]+"
 TITLE_NOISE_WORDS = ("ask", "hn", "show")
 
 
-def word_tokens(text: Column) -> Column:
-    """Array of word tokens of ``text`` (lower-cased runs of letters and digits)."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+def word_tokens(text: Column, pattern: str = WORD_PATTERN) -> Column:
+    """Array of the words of ``text``: what matches ``pattern`` in the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
 def whitespace_word_count(text: Column) -> Column:

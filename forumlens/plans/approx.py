@@ -67,22 +67,16 @@ def approx_point_quantiles(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 
 def _local_heavy_words(share: float):
-    """Per task: exact counts of the task's own tokens (Arrow hash counts), keeping the words
-    at or above ``share`` of the task's tokens."""
+    """Per task: the words at or above ``share`` of the task's own tokens."""
     def propose(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        parts = []
-        for batch in batches:
-            if batch.num_rows:
-                vc = pc.value_counts(batch.column(0))
-                parts.append(pa.table({"word": vc.field("values"), "n": vc.field("counts")}))
+        parts = [pa.Table.from_batches([batch]) for batch in batches if batch.num_rows]
         if not parts:
             return
-        table = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")])
-        total = pc.sum(table["n_sum"]).as_py() or 0
-        keep = table.filter(pc.greater_equal(table["n_sum"], share * total))
+        table = pa.concat_tables(parts).group_by("word").aggregate([("e", "sum")])
+        keep = table.filter(pc.greater_equal(table["e_sum"], share * pc.sum(table["e_sum"]).as_py()))
         yield pa.RecordBatch.from_arrays([keep["word"].combine_chunks()], names=["word"])
     return propose
 
@@ -90,10 +84,8 @@ def _local_heavy_words(share: float):
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Words holding at least ``share`` of all kept comment tokens, with their counts."""
     t = load_tables(spark, data_dir)
-    tokens = (word_entries(t.comments, F.col("content"), [], t.stop_words, MIN_WORD_LENGTH)
-              .filter(F.col("e") == 1).select("word"))
+    tokens = word_entries(t.comments, F.col("content"), [], t.stop_words, MIN_WORD_LENGTH).select("word", "e")
     candidates = tokens.mapInArrow(_local_heavy_words(share), "word string").distinct()
-    total = tokens.select(F.count(F.lit(1))).scalar()
-    counted = (tokens.join(candidates, "word", "left_semi").groupBy("word")
-               .agg(F.count(F.lit(1)).cast("bigint").alias("nentry_estimate")))
+    total = tokens.select(F.sum("e")).scalar()
+    counted = tokens.join(candidates, "word", "left_semi").groupBy("word").agg(F.sum("e").alias("nentry_estimate"))
     return counted.filter(F.col("nentry_estimate") >= F.lit(share) * total)
