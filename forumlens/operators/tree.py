@@ -98,3 +98,26 @@ def reached_from(walks: DataFrame, seeds: DataFrame) -> DataFrame:
     """Ids whose walk passes through any id of ``seeds`` (column id), the seeds included."""
     pairs = walks.select("id", F.explode("path").alias("via"))
     return pairs.join(seeds.select(F.col("id").alias("via")), "via", "left_semi").select("id").distinct()
+
+
+def with_replies(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Ids of ``seeds`` (column id) and of all ``nodes`` (id, parent; ids unique) that reply to them at any depth.
+
+    A node that is not decided yet only remembers the ancestor it has reached, twice as far away each round.  Where that
+    ancestor is decided, so is the node, and it is not looked at again.  Nodes that only lead around a circle are left when a
+    round decides nothing.
+    """
+    checkpoint_root(nodes.sparkSession)
+    found = seeds.select("id").distinct().checkpoint()
+    undecided = nodes.where("parent is not null").select("id", F.col("parent").alias("at")).join(found, "id", "left_anti").checkpoint()
+    left = undecided.count()
+    while left:
+        further = undecided.select(F.col("id").alias("at"), F.col("at").alias("next"))
+        hit = found.select(F.col("id").alias("at"), F.lit(True).alias("hit"))
+        moved = undecided.join(further, "at", "left").join(hit, "at", "left").checkpoint()
+        found = found.unionByName(moved.where("hit").select("id")).checkpoint()
+        undecided = moved.where("hit is null and next is not null").select("id", F.col("next").alias("at"))
+        before, left = left, undecided.count()
+        if left == before:
+            break
+    return found

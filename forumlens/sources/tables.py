@@ -78,12 +78,18 @@ STORED_TABLES = ("feeds", "posts", "comments", "feed_posts", "feed_comments")
 POST_TYPES = ("article", "ask", "job", "show")
 
 
+# A data folder of this form stands for the tables of a catalog database: ``catalog:forum``.
+CATALOG = "catalog:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema, from a folder or by name from a catalog database."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"`{data_dir.removeprefix(CATALOG)}`.`{name}`").select(*SCHEMAS[name].fieldNames())
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
