@@ -6,8 +6,8 @@ restarted without losing or doubling anything.  Each ``run_*`` function processe
 available and returns the result table as it stands; the ``stream_*`` functions run a job over
 the tables of a data folder from scratch and return its result.
 
-* Keyed state (latest version per post, first version per post or page, word counts per hour)
-  uses Spark's stateful aggregation in update mode.
+* Keyed results (latest version per post, first version per post or page, word counts per hour)
+  are merged into a table with one row per key, batch by batch.
 * Statistics that need exact distinct counts over rows that may repeat (hourly and trailing
   observation statistics) keep the distinct observations in an epoch store and recompute only
   the windows a micro-batch touched.
@@ -21,12 +21,12 @@ from pyspark.sql import types as T
 
 from forumlens.functions.timefmt import MICROS_PER_HOUR, utc_hour
 from forumlens.operators.extract import extract_posts
+from forumlens.operators.ranking import one_per_key
 from forumlens.operators.words import word_entries, word_stats
-from forumlens.plans.ingest import good_pages
 from forumlens.plans.text_stats import MIN_WORD_LENGTH
 from forumlens.session import scratch_path
 from forumlens.sources.tables import read_table
-from forumlens.streaming.store import EpochStore, run_until_done, table_stream
+from forumlens.streaming.store import EpochStore, KeyedTable, run_until_done, table_stream
 
 OBSERVATION_STORE = T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("post_id", T.LongType()),
@@ -158,13 +158,13 @@ def run_trailing_post_stats(spark: SparkSession, source: str, feeds: DataFrame,
 
 
 # ---------------------------------------------------------------------------------------------
-# Keyed state in update mode
+# Tables with one row per key
 
-def _keyed(spark: SparkSession, aggregated: DataFrame, schema: T.StructType, keys: list[str],
-           state_root: str) -> DataFrame:
-    results = EpochStore(spark, f"{state_root}/results", schema)
-    run_until_done(aggregated, f"{state_root}/checkpoint", lambda df, epoch: results.put(df, epoch), "update")
-    return results.latest(keys)
+def _upserted(stream: DataFrame, state_root: str, schema: T.StructType, keys: list[str], rows, merge) -> DataFrame:
+    """The table that results from merging ``rows`` of each micro-batch of ``stream``."""
+    table = KeyedTable(stream.sparkSession, f"{state_root}/results", schema, keys, merge)
+    run_until_done(stream, f"{state_root}/checkpoint", lambda batch, epoch: table.upsert(rows(batch), epoch))
+    return table.read()
 
 
 LATEST_SCHEMA = T.StructType([
@@ -177,11 +177,9 @@ LATEST_SCHEMA = T.StructType([
 def run_latest_post_version(spark: SparkSession, source: str, state_root: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Per post id the observation with the greatest feed_id, however late it arrives."""
-    obs = table_stream(spark, source, "feed_posts", max_files_per_trigger)
-    latest = (obs.groupBy("post_id")
-              .agg(F.max(F.struct("feed_id", "comment_count", "feed_rank", "point_count")).alias("m"))
-              .select("post_id", "m.feed_id", "m.comment_count", "m.feed_rank", "m.point_count"))
-    return _keyed(spark, latest, LATEST_SCHEMA, ["post_id"], state_root)
+    newest = [F.desc(c) for c in ("feed_id", "comment_count", "feed_rank", "point_count")]
+    return _upserted(table_stream(spark, source, "feed_posts", max_files_per_trigger), state_root, LATEST_SCHEMA, ["post_id"],
+                     lambda batch: batch, lambda rows: one_per_key(rows, ["post_id"], newest))
 
 
 WORD_SCHEMA = T.StructType([
@@ -193,11 +191,14 @@ WORD_SCHEMA = T.StructType([
 def run_comment_word_counts(spark: SparkSession, source: str, stop_words: DataFrame, state_root: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Per clock hour of writing and word: comments holding the word and its occurrences."""
-    comments = table_stream(spark, source, "comments", max_files_per_trigger)
-    hours = comments.select(utc_hour(F.col("created")).alias("window_start"), "content")
-    entries = word_entries(hours, F.col("content"), ["window_start"], stop_words, MIN_WORD_LENGTH)
-    counts = word_stats(entries, ["window_start"])
-    return _keyed(spark, counts, WORD_SCHEMA, ["window_start", "word"], state_root)
+    keys = ["window_start", "word"]
+
+    def counts(batch: DataFrame) -> DataFrame:
+        hours = batch.select(utc_hour(F.col("created")).alias("window_start"), "content")
+        return word_stats(word_entries(hours, F.col("content"), ["window_start"], stop_words, MIN_WORD_LENGTH), ["window_start"])
+
+    return _upserted(table_stream(spark, source, "comments", max_files_per_trigger), state_root, WORD_SCHEMA, keys, counts,
+                     lambda rows: rows.groupBy(*keys).agg(F.sum("ndoc").alias("ndoc"), F.sum("nentry").alias("nentry")))
 
 
 DEDUPE_SCHEMA = T.StructType([
@@ -209,11 +210,9 @@ DEDUPE_SCHEMA = T.StructType([
 def run_dedupe_pages(spark: SparkSession, source: str, state_root: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (url, crawl hour) the earliest fetch, then smallest page_id, even if it came late."""
-    pages = table_stream(spark, source, "raw_pages", max_files_per_trigger)
-    firsts = (pages.groupBy("url", utc_hour(F.col("fetched_at")).alias("crawl_hour"))
-              .agg(F.min(F.struct("fetched_at", "page_id")).alias("m"))
-              .select("url", "crawl_hour", "m.page_id", "m.fetched_at"))
-    out = _keyed(spark, firsts, DEDUPE_SCHEMA, ["url", "crawl_hour"], state_root)
+    out = _upserted(table_stream(spark, source, "raw_pages", max_files_per_trigger), state_root, DEDUPE_SCHEMA, ["url", "crawl_hour"],
+                    lambda batch: batch.select("url", utc_hour(F.col("fetched_at")).alias("crawl_hour"), "page_id", "fetched_at"),
+                    lambda rows: one_per_key(rows, ["url", "crawl_hour"], [F.col("fetched_at"), F.col("page_id")]))
     return out.select("page_id", "url", "crawl_hour", "fetched_at")
 
 
@@ -228,17 +227,14 @@ NEW_POST_SCHEMA = T.StructType([
 
 def run_new_posts(spark: SparkSession, source: str, posts: DataFrame, state_root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """First listing version of every post the posts table lacks (earliest fetch wins)."""
-    pages = good_pages(table_stream(spark, source, "raw_pages", max_files_per_trigger))
-    rows = extract_posts(pages)
-    firsts = (rows.groupBy(F.col("post_id").alias("id"))
-              .agg(F.min(F.struct("fetched_at", "page_id", "created", "link", "title", "type", "username",
-                                  "website")).alias("m"))
-              .select("id", F.col("m.fetched_at").alias("first_fetch"), F.col("m.page_id").alias("first_page"),
-                      "m.created", "m.link", "m.title", "m.type", "m.username", "m.website"))
-    out = _keyed(spark, firsts, NEW_POST_SCHEMA, ["id"], state_root)
-    return (out.join(posts.select("id"), "id", "left_anti")
-            .select("id", "created", "link", "title", "type", "username", "website"))
+    """First listing version of every post the posts table lacks (earliest fetch wins), truncated pages included."""
+    def rows(batch: DataFrame) -> DataFrame:
+        fresh = extract_posts(batch).join(posts.select(F.col("id").alias("post_id")), "post_id", "left_anti")
+        return fresh.withColumnsRenamed({"post_id": "id", "fetched_at": "first_fetch", "page_id": "first_page"})
+
+    out = _upserted(table_stream(spark, source, "raw_pages", max_files_per_trigger), state_root, NEW_POST_SCHEMA, ["id"], rows,
+                    lambda found: one_per_key(found, ["id"], [F.col("first_fetch"), F.col("first_page")]))
+    return out.select("id", "created", "link", "title", "type", "username", "website")
 
 
 # ---------------------------------------------------------------------------------------------

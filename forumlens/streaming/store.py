@@ -1,18 +1,25 @@
-"""Epoch-versioned output tables for streaming jobs, and running a stream to its end.
+"""Output tables for streaming jobs, by epoch or by key, and running a stream to its end.
 
 A micro-batch writes its rows to ``<root>/epoch=<id>``, replacing whatever an earlier attempt
-of the same epoch wrote, so a restarted stream that replays an epoch writes it once.  Keyed
-results written in update mode are read back as the newest version of each key.
+of the same epoch wrote, so a restarted stream that replays an epoch writes it once.
+
+A keyed table holds one row per key.  Its keys are dealt to buckets, and a micro-batch writes those that it touches anew, merged
+with what they held.  A small file then names the folder of every bucket; readers follow the newest one, so a batch counts as a
+whole or not at all.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlens.operators.ranking import one_per_key
 from forumlens.sources.tables import SCHEMAS, table_path
+from forumlens.sources.warehouse import Warehouse
 
 
 def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,6 +77,49 @@ class EpochStore:
         return one_per_key(self.read(), keys, [F.col("epoch").desc()]).drop("epoch")
 
 
+class KeyedTable:
+    """A table of ``schema`` with one row for each value of ``keys``.
+
+    ``merge`` makes one row per key out of rows that were there and new ones.  Choose more ``buckets`` the larger the table gets;
+    they cannot be changed later.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+                 merge: Callable[[DataFrame], DataFrame], buckets: int = 32):
+        self.spark, self.files, self.schema, self.merge = spark, Warehouse(spark, root), schema, merge
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
+
+    def _places(self, before: int | None = None) -> dict[str, int]:
+        """The epoch that wrote each bucket last."""
+        epochs = [int(name.split("/")[1]) for name in self.files.names("_places/*") if name.split("/")[1].isdigit()]
+        newest = max((e for e in epochs if before is None or e < before), default=None)
+        return {} if newest is None else json.loads(self.files.read_text(self.files.path("_places", str(newest))))
+
+    def _rows(self, places: dict[str, int]) -> DataFrame:
+        if not places:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *(self.files.path(f"epoch={epoch}", f"bucket={b}") for b, epoch in places.items()))
+
+    def read(self) -> DataFrame:
+        return self._rows(self._places())
+
+    def upsert(self, rows: DataFrame, epoch: int) -> None:
+        """Merge ``rows`` into the table, once for each ``epoch`` however often it is replayed."""
+        done = self.files.path("_places", str(epoch))
+        if self.files.exists(done):
+            return
+        arrived = self.files.path("_arrived", str(epoch))
+        rows.select(*self.schema.fieldNames(), self.bucket).write.mode("overwrite").parquet(arrived)
+        new = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(arrived)
+        touched = {str(r["bucket"]) for r in new.select("bucket").distinct().collect()}
+        places = self._places(epoch)
+        held = self._rows({b: e for b, e in places.items() if b in touched})
+        merged = self.merge(held.unionByName(new.select(*held.columns))).select(*held.columns, self.bucket)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.files.path(f"epoch={epoch}"))
+        self.files.write_text(done, json.dumps(places | dict.fromkeys(touched, epoch)))
+
+
 def run_until_done(query_df: DataFrame, checkpoint: str, handler=None, output_mode: str = "append",
                    name: str | None = None) -> None:
     """Run a stream over everything available now (restartable from ``checkpoint``)."""

@@ -9,13 +9,16 @@ import tempfile
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forumlens.plans import ingest as ig
 from forumlens.plans.text_stats import comment_word_stats_frame
-from forumlens.sources.tables import STORED_TABLES, read_table
+from forumlens.sources.tables import SCHEMAS, STORED_TABLES, read_table
 from forumlens.sources.warehouse import Warehouse
 from forumlens.streaming import jobs
 from forumlens.streaming.ingest_stream import StreamIngest
+from forumlens.streaming.store import KeyedTable
 from tests.oracle import assert_same
 
 
@@ -140,3 +143,49 @@ def test_pages_later_than_any_allowance_join_their_crawl(spark, sf0001):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     for name in STORED_TABLES:
         assert sorted(map(tuple, stream_wh.table(name).collect())) == sorted(map(tuple, batch_wh.table(name).collect()))
+
+
+def test_keyed_table_counts_every_batch_once(spark, tmp_path, monkeypatch):
+    """A batch that stops before it is named leaves nothing behind, and replayed ones change nothing."""
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+
+    def table():
+        return KeyedTable(spark, str(tmp_path / "t"), schema, ["word"], lambda rows: rows.groupBy("word").agg(F.sum("n").alias("n")), 5)
+
+    def contents():
+        return sorted(map(tuple, table().read().collect()))
+
+    first = spark.createDataFrame([(f"w{i}", 1) for i in range(40)] + [("w1", 2), (None, 1)], schema)
+    second = spark.createDataFrame([("w1", 5), ("new", 1)], schema)
+    assert contents() == []
+    table().upsert(first, 0)
+    once = spark.createDataFrame(first.groupBy("word").agg(F.sum("n").alias("n")).collect(), schema)
+    assert sorted(map(repr, table().read().collect())) == sorted(map(repr, once.collect()))
+
+    def stop(*a):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr("forumlens.sources.warehouse.Warehouse.write_text", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table().upsert(second, 1)
+    assert table().read().where("word = 'w1'").first()["n"] == 3
+    for epoch in (1, 1, 0):
+        table().upsert(second if epoch else first, epoch)
+    counts = {r["word"]: r["n"] for r in table().read().collect()}
+    assert len(counts) == table().read().count() == 42 and counts["w1"] == 8 and counts["new"] == 1
+
+
+def test_post_seen_only_on_a_page_that_broke_off(spark, tmp_path):
+    """A made-up listing page that ends within its second post still gives its first one, in the stream as in the batch."""
+    row = ('<tr class="athing" id="{0}"><td><span class="rank">1.</span><span class="titleline"><a href="x">Post {0}</a></span></td></tr>'
+           '<tr><td><span class="score">5 points</span> <a class="hnuser">ann</a><span class="age"><a>3 hours ago</a></span></td></tr>')
+    html = '<html><table id="hnmain">' + row.format(7) + row.format(8)[:150]
+    at = dt.datetime(2024, 1, 1, 12)
+    pages = [(1, "https://forum.example/news?p=1", at + dt.timedelta(hours=1), html.replace("Post", "Later")),
+             (2, "https://forum.example/news?p=1", at, html)]
+    for page in pages:
+        spark.createDataFrame([page], SCHEMAS["raw_pages"]).write.mode("append").parquet(f"{tmp_path}/raw_pages.parquet")
+    posts = spark.createDataFrame([], SCHEMAS["posts"])
+    found = jobs.run_new_posts(spark, str(tmp_path), posts, str(tmp_path / "state"), max_files_per_trigger=1).collect()
+    assert [(r["id"], r["title"]) for r in found] == [(7, "Post 7")]
+    assert found == ig.new_post_rows(read_table(spark, str(tmp_path), "raw_pages"), posts).collect()
