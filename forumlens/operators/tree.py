@@ -1,16 +1,12 @@
-"""Reply trees: the upward walk of every comment, computed by path doubling.
-
-The walk of a comment follows ``parent_comment`` through the comments table and stops at a
-NULL parent (``root``), at a parent id that is no comment (``missing``), or when it would
-revisit a comment (``revisit``).  Instead of one join per level (chains run over a hundred
-levels deep) every round joins each unfinished walk with the walk of the comment it has
-reached, appending that walk's path: after k rounds every path covers 2^k steps, so a chain of
-depth d needs about log2(d) rounds.  Each round is checkpointed to the shared checkpoint folder
-to cut lineage.  Hot ancestors (the roots of the mega-thread are reached by a tenth of all
-walks) are handled by adaptive skew-join splitting on the side of the walks.
-
-From the paths follow: roots and hops of every comment, descendants and heights (each path
-element is an ancestor at a known distance), cascades of removals, and chains to render.
+"""Reply trees: where the chain above a comment ends, what hangs below it, and whole chains.
+
+The walk of a comment follows ``parent`` and stops at a null parent, at a parent that is no node, or when it would revisit a
+comment.  Chains run over a hundred levels deep, so nothing here joins once per level: every round joins the comments that are
+still walking with the comments that they have reached, which doubles the distance.  A chain of depth d takes about log2(d)
+rounds.  Each round is checkpointed to the shared checkpoint folder to cut lineage.
+
+``chain_ends`` and ``subtree_sizes`` keep a few numbers per comment, however deep it lies.  ``walk_paths`` keeps whole chains: it
+is for results that hold them anyway, and for comments on or below a circle of replies, which only damaged tables have.
 """
 
 from __future__ import annotations
@@ -20,8 +16,6 @@ from pyspark.sql import functions as F
 
 from forumlens.session import checkpoint_root
 
-WALK_COLUMNS = ("id", "path", "next_id", "end_reason", "end_level")
-
 
 def _first_shared_index(path, other):
     """1-based index of the first element of ``other`` that also occurs in ``path``."""
@@ -69,35 +63,95 @@ def walk_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     raise RuntimeError(f"walks did not finish within {max_rounds} doubling rounds")
 
 
-def comment_walks(comments: DataFrame) -> DataFrame:
-    return walk_paths(comments.select("id", F.col("parent_comment").alias("parent"), "level"))
+def comment_nodes(comments: DataFrame) -> DataFrame:
+    return comments.select("id", F.col("parent_comment").alias("parent"), "level")
 
 
-def ancestor_summary(walks: DataFrame) -> DataFrame:
-    """(id, root_id, hops, intact) from walks."""
-    return walks.select(
-        "id",
-        F.element_at("path", -1).alias("root_id"),
-        (F.size("path") - 1).cast("int").alias("hops"),
-        ((F.col("end_reason") == "root") & (F.col("end_level") == 0)).alias("intact"))
-
-
-def subtree_sizes(walks: DataFrame) -> DataFrame:
-    """(id, descendants, height): every path element past the first is an ancestor of the
-    walk's comment at the element's distance; counts and maxima are partially aggregated
-    map-side, so the root of a huge thread costs one partial row per task."""
-    pairs = walks.select(F.posexplode("path").alias("dist", "ancestor")).filter(F.col("dist") > 0)
-    agg = pairs.groupBy("ancestor").agg(F.count(F.lit(1)).alias("descendants"),
-                                        F.max("dist").cast("int").alias("height"))
-    return (walks.select("id").join(agg, walks["id"] == agg["ancestor"], "left")
-            .select("id", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants"),
-                    F.coalesce("height", F.lit(0)).alias("height")))
-
-
-def reached_from(walks: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Ids whose walk passes through any id of ``seeds`` (column id), the seeds included."""
-    pairs = walks.select("id", F.explode("path").alias("via"))
-    return pairs.join(seeds.select(F.col("id").alias("via")), "via", "left_semi").select("id").distinct()
+def _parent_links(nodes: DataFrame) -> DataFrame:
+    """(id, at) for every node whose parent is a node, too."""
+    replies = nodes.where("parent is not null").select("id", F.col("parent").alias("at"))
+    return replies.join(nodes.select(F.col("id").alias("at")), "at", "left_semi").select("id", "at")
+
+
+def chain_ends(nodes: DataFrame) -> DataFrame:
+    """(id, root_id, hops, intact) for each of ``nodes`` (id, parent, level; ids unique): the last comment that its walk reaches,
+    the links followed, and whether the walk ended at a level-0 comment without a parent.
+
+    Finished walks are written once and only looked up afterwards.  Comments without a parent never enter a join by parent.
+    """
+    checkpoint_root(nodes.sparkSession)
+    walking = _parent_links(nodes).select("id", "at", F.lit(1).alias("hops")).checkpoint()
+    ended = (nodes.join(walking.select("id"), "id", "left_anti")
+             .select("id", F.col("id").alias("root_id"), F.lit(0).alias("hops"),
+                     (F.col("parent").isNull() & F.coalesce(F.col("level") == 0, F.lit(False))).alias("intact")).checkpoint())
+    left = walking.count()
+    while left:
+        reached = ended.select(F.col("id").alias("at"), "root_id", F.col("hops").alias("more"), "intact", F.lit(None).cast("long").alias("next"))
+        further = walking.select(F.col("id").alias("at"), F.lit(None).cast("long").alias("root_id"), F.col("hops").alias("more"),
+                                 F.lit(None).cast("boolean").alias("intact"), F.col("at").alias("next"))
+        moved = (walking.join(reached.unionByName(further), "at")
+                 .select("id", "root_id", (F.col("hops") + F.col("more")).alias("hops"), "intact", "next").checkpoint())
+        still = moved.where("next is not null").select("id", F.col("next").alias("at"), "hops")
+        before, left = left, still.count()
+        if left == before:
+            # Each round ends the walks nearest to an end, so these have none.
+            circular = walk_paths(nodes.join(walking.select("id"), "id", "left_semi"))
+            return ended.unionByName(circular.select(
+                "id", F.element_at("path", -1).alias("root_id"), (F.size("path") - 1).alias("hops"), F.lit(False).alias("intact")))
+        ended = ended.unionByName(moved.where("next is null").drop("next"))
+        walking = still
+    return ended
+
+
+def subtree_sizes(nodes: DataFrame) -> DataFrame:
+    """(id, descendants, height) for each of ``nodes`` (id, parent, level; ids unique).
+
+    Before a round of distance d, every comment knows the size of its subtree down to depth d - 1.  It adds that to the ancestor d
+    levels up, which then knows its own down to 2 d - 1.  Sums are formed within tasks first, so the root of a huge thread costs
+    one row per task.  Comments on a circle of replies count each other once.
+    """
+    checkpoint_root(nodes.sparkSession)
+    jumps = _parent_links(nodes).select("id", "at", F.lit(1).cast("long").alias("size"), F.lit(0).alias("height")).checkpoint()
+    sizes = nodes.select("id", F.lit(0).cast("long").alias("size"), F.lit(0).alias("height"))
+    distance, left = 1, jumps.count()
+    while left:
+        gained = (jumps.groupBy(F.col("at").alias("id"))
+                  .agg(F.sum("size").alias("more"), (F.max("height") + distance).alias("reach")).checkpoint())
+        sizes = sizes.unionByName(gained.select("id", F.col("more").alias("size"), F.col("reach").alias("height")))
+        further = jumps.select(F.col("id").alias("at"), F.col("at").alias("next"))
+        jumps = (jumps.join(further, "at").join(gained, "id", "left")
+                 .select("id", F.col("next").alias("at"), (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"),
+                         F.greatest("height", "reach").alias("height")).checkpoint())
+        distance, before, left = 2 * distance, left, jumps.count()
+        if left == before:
+            # No chain ends between the two distances, so those that are left run in circles.
+            circular = jumps.select("id")
+            pairs = walk_paths(nodes.join(circular, "id", "left_semi")).select(F.posexplode("path").alias("height", "id"))
+            sizes = (sizes.join(circular, "id", "left_anti")
+                     .unionByName(pairs.select("id", (F.col("height") > 0).cast("long").alias("size"), "height")))
+            break
+    return sizes.groupBy("id").agg(F.sum("size").alias("descendants"), F.max("height").alias("height"))
+
+
+def chains_to(nodes: DataFrame, leaves: DataFrame) -> DataFrame:
+    """(id, chain) for each of a few ``leaves`` (id): the comments from the last one that its walk reaches down to the leaf.
+
+    Of all other ``nodes`` only the ancestor at the current distance is kept.
+    """
+    checkpoint_root(nodes.sparkSession)
+    jumps = _parent_links(nodes).checkpoint()
+    steps = leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("hops")).distinct().checkpoint()
+    distance = 1
+    while True:
+        above = steps.join(jumps, "id").select("leaf", F.col("at").alias("id"), (F.col("hops") + distance).alias("hops"))
+        new = above.join(steps, ["leaf", "id"], "left_anti").groupBy("leaf", "id").agg(F.min("hops").alias("hops")).checkpoint()
+        if new.isEmpty():
+            break
+        steps = steps.unionByName(new)
+        jumps = jumps.join(jumps.select(F.col("id").alias("at"), F.col("at").alias("next")), "at").select("id", F.col("next").alias("at")).checkpoint()
+        distance *= 2
+    down = F.sort_array(F.collect_list(F.struct(-F.col("hops"), "id")))
+    return steps.groupBy(F.col("leaf").alias("id")).agg(F.transform(down, lambda step: step["id"]).alias("chain"))
 
 
 def with_replies(nodes: DataFrame, seeds: DataFrame) -> DataFrame:

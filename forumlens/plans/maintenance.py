@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.operators.tree import comment_walks, reached_from
+from forumlens.operators.tree import comment_nodes, with_replies
 from forumlens.session import scratch_path
 from forumlens.sources.tables import POST_TYPES, SCHEMAS, ForumTables, load_tables
 
@@ -136,7 +136,7 @@ def purge_user_cascade(spark: SparkSession, data_dir: str, username: str | None
     direct = (t.comments.filter(F.col("username") == user).select("id")
               .unionByName(t.comments.join(posts_gone.select(F.col("id").alias("post_id")), "post_id", "left_semi")
                            .select("id")))
-    comments_gone = reached_from(comment_walks(t.comments), direct)
+    comments_gone = with_replies(comment_nodes(t.comments), direct)
     removed = (posts_gone.select(F.lit("post").alias("kind"), "id")
                .unionByName(comments_gone.select(F.lit("comment").alias("kind"), "id")))
     out_root = out_root or scratch_path(spark, "purge_user_cascade")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators.ranking import one_per_key
 from forumlens.operators.scope import snapshot_scopes
-from forumlens.operators.tree import ancestor_summary, comment_walks, subtree_sizes, walk_paths
+from forumlens.operators.tree import chain_ends, chains_to, comment_nodes, subtree_sizes, walk_paths
 from forumlens.plans.period_stats import comments_by_period
 from forumlens.session import checkpoint_root
 from forumlens.sources.tables import load_tables
@@ -17,12 +17,12 @@ from forumlens.sources.tables import load_tables
 def ancestor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every comment: root of its reply chain, number of parent links, and whether the
     chain ends at a proper top-level comment."""
-    return ancestor_summary(comment_walks(load_tables(spark, data_dir).comments))
+    return chain_ends(comment_nodes(load_tables(spark, data_dir).comments))
 
 
 def comment_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every comment: replies below it at any depth, and the depth of its subtree."""
-    return subtree_sizes(comment_walks(load_tables(spark, data_dir).comments))
+    return subtree_sizes(comment_nodes(load_tables(spark, data_dir).comments))
 
 
 def deepest_comment_tree(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -36,19 +36,13 @@ def deepest_comment_tree(spark: SparkSession, data_dir: str, as_of=None) -> Data
                           ["period"], [F.col("level").desc(), F.col("id")])
     deepest = deepest.checkpoint()
     posts_of = deepest.select("post_id").distinct()
-    nodes = (t.comments.join(posts_of, "post_id", "left_semi")
-             .select("id", F.col("parent_comment").alias("parent"), "level"))
-    walks = walk_paths(nodes)
-    leaves = deepest.select(F.col("id").alias("leaf")).distinct()
-    leaf_walks = walks.join(leaves, walks["id"] == leaves["leaf"], "left_semi")
-    escaped = (leaf_walks.filter(F.col("end_reason") == "missing")
-               .select(F.element_at("path", -1).alias("last"))
-               .join(t.comments.select("id", "parent_comment"), F.col("last") == F.col("id"))
-               .join(t.comments.select(F.col("id").alias("pid")), F.col("parent_comment") == F.col("pid"),
-                     "left_semi"))
-    if not escaped.isEmpty():
-        leaf_walks = comment_walks(t.comments).join(leaves, F.col("id") == F.col("leaf"), "left_semi")
-    chains = leaf_walks.select(F.col("id").alias("comment_id"), F.reverse("path").alias("chain"))
+    leaves = deepest.select("id").distinct()
+    chains = chains_to(comment_nodes(t.comments.join(posts_of, "post_id", "left_semi")), leaves).checkpoint()
+    above = (chains.select(F.col("chain")[0].alias("id")).join(t.comments, "id").select(F.col("parent_comment").alias("id"))
+             .join(t.comments, "id").join(posts_of, "post_id", "left_anti"))
+    if not above.isEmpty():
+        chains = chains_to(comment_nodes(t.comments), leaves)
+    chains = chains.withColumnRenamed("id", "comment_id")
     latest_obs = one_per_key(t.feed_posts, ["post_id"], [F.col("feed_id").desc()])
     scoped_obs = one_per_key(
         t.feed_posts.join(snapshot_scopes(t.feeds, as_of).select("period", "feed_id"), "feed_id"),

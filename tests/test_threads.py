@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from forumlens.operators.tree import ancestor_summary, subtree_sizes, walk_paths
+from forumlens.operators.tree import chain_ends, chains_to, subtree_sizes, walk_paths
 from forumlens.plans import threads as th
 from forumlens.sources.tables import load_tables
 
@@ -54,14 +54,18 @@ def test_walks_on_built_graph(spark):
     parent_of = {r[0]: r[1] for r in rows}
     level_of = {r[0]: r[2] for r in rows}
     want = brute_walks(parent_of, level_of)
-    walks = walk_paths(_graph(spark, rows))
-    got = {r["id"]: (list(r["path"]), r["end_reason"]) for r in walks.collect()}
-    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
-    summary = {r["id"]: (r["root_id"], r["hops"], r["intact"]) for r in ancestor_summary(walks).collect()}
+    nodes = _graph(spark, rows)
+    paths = {r["id"]: r["path"] for r in walk_paths(nodes).collect()}
+    assert paths == {k: path for k, (path, _) in want.items()}
+    leaves = spark.createDataFrame([(i,) for i in (151, 503, 600, 701, 1, 77)], "id long")
+    chains = {r["id"]: r["chain"] for r in chains_to(nodes, leaves).collect()}
+    assert chains == {i: want[i][0][::-1] for i in (151, 503, 600, 701, 1, 77)}
+    summary = {r["id"]: (r["root_id"], r["hops"], r["intact"]) for r in chain_ends(nodes).collect()}
+    assert summary == {k: (path[-1], len(path) - 1, intact) for k, (path, intact) in want.items()}
     assert summary[151] == (1, 150, True)
     assert summary[503] == (501, 3, False) and summary[600] == (600, 0, False)
     assert summary[701] == (700, 1, False) and summary[800] == (800, 0, False)
-    sizes = {r["id"]: (r["descendants"], r["height"]) for r in subtree_sizes(walks).collect()}
+    sizes = {r["id"]: (r["descendants"], r["height"]) for r in subtree_sizes(nodes).collect()}
     assert sizes == brute_subtrees(want)
     assert sizes[1] == (150, 150) and sizes[500] == (3, 2) and sizes[501] == (3, 3)
 
