@@ -8,9 +8,9 @@ the tables of a data folder from scratch and return its result.
 
 * Keyed results (latest version per post, first version per post or page, word counts per hour)
   are merged into a table with one row per key, batch by batch.
-* Statistics that need exact distinct counts over rows that may repeat (hourly and trailing
-  observation statistics) keep the distinct observations in an epoch store and recompute only
-  the windows a micro-batch touched.
+* Observations may repeat, also in later batches, but count once, so the distinct ones are kept
+  in an epoch store.  Hourly statistics recompute the hours that a micro-batch touched; trailing
+  windows are put together from stored sums per hour.
 """
 
 from __future__ import annotations
@@ -88,11 +88,9 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("avg_points", T.DoubleType()),
 ])
 
-TRAILING_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("n_observations", T.LongType()), T.StructField("points_sum", T.LongType()),
-    T.StructField("comments_sum", T.LongType()), T.StructField("avg_points", T.DoubleType()),
-    T.StructField("avg_comments", T.DoubleType()),
+HOUR_SUMS = T.StructType([
+    T.StructField("hour", T.TimestampType()), T.StructField("n_observations", T.LongType()),
+    T.StructField("points_sum", T.LongType()), T.StructField("comments_sum", T.LongType()),
 ])
 
 
@@ -113,48 +111,39 @@ def run_hourly_post_stats(spark: SparkSession, source: str, feeds: DataFrame, st
     return results.latest(["window_start"])
 
 
+def trailing_stats(hours: DataFrame, span_hours: int) -> DataFrame:
+    """Statistics over [e - span, e) for every whole hour e, from the sums of each clock hour (columns of ``HOUR_SUMS``)."""
+    ends = hours.select("*", F.explode(F.sequence(F.lit(1), F.lit(span_hours))).alias("k")).withColumn(
+        "window_end", F.col("hour") + F.make_dt_interval(F.lit(0), F.col("k")))
+    sums = ends.groupBy("window_end").agg(*(F.sum(c).alias(c) for c in ("n_observations", "points_sum", "comments_sum")))
+    return sums.select((F.col("window_end") - _hours(span_hours)).alias("window_start"), "window_end",
+                       "n_observations", "points_sum", "comments_sum",
+                       (F.col("points_sum") / F.col("n_observations")).alias("avg_points"),
+                       (F.col("comments_sum") / F.col("n_observations")).alias("avg_comments"))
+
+
 def run_trailing_post_stats(spark: SparkSession, source: str, feeds: DataFrame, state_root: str, span_hours: int,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Statistics over [e - span, e) for every whole hour e, advancing hour by hour.
 
-    Observations are first summed per clock hour; each hourly sum then feeds the ``span``
-    windows ending after it, so no observation is copied per window.
+    A micro-batch only adds its observations to the stored sums of their clock hours.  Windows are put together from those sums,
+    one row per hour, when the result is read.  Of earlier observations only the keys in the same hours are looked at, since an
+    observation that is repeated counts once.
     """
     store = _observation_store(spark, state_root)
-    results = EpochStore(spark, f"{state_root}/results", TRAILING_SCHEMA)
-    offsets = F.sequence(F.lit(1), F.lit(span_hours))
+    sums = ("n_observations", "points_sum", "comments_sum")
+    hours = KeyedTable(spark, f"{state_root}/hours", HOUR_SUMS, ["hour"],
+                       lambda rows: rows.groupBy("hour").agg(*(F.sum(c).alias(c) for c in sums)), buckets=1)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh, keys = _store_new_observations(batch, feeds, store, epoch)
-        if not keys:
-            return
-        # Windows ending 1..span hours after a touched hour read hours up to span - 1 before it.
-        low, high = keys[0] - span_hours + 1, keys[-1] + span_hours - 1
-        ends = (fresh.select("hour").distinct()
-                .select(F.explode(offsets).alias("k"), "hour")
-                .select((F.col("hour") + F.make_dt_interval(F.lit(0), F.col("k"))).alias("window_end"))
-                .distinct())
-        needed = (ends.select(F.explode(offsets).alias("k"), "window_end")
-                  .select(_hour_key(F.col("window_end") - F.make_dt_interval(F.lit(0), F.col("k"))).alias("hour_key"))
-                  .distinct())
-        hourly = (store.upto(epoch).filter(F.col("hour_key").between(low, high))
-                  .join(needed, "hour_key", "left_semi").groupBy("hour")
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum("point_count").alias("p"), F.sum("comment_count").alias("c")))
-        spread = (hourly.select("*", F.explode(offsets).alias("k"))
-                  .select((F.col("hour") + F.make_dt_interval(F.lit(0), F.col("k"))).alias("window_end"), "n", "p", "c")
-                  .join(ends, "window_end", "left_semi"))
-        stats = (spread.groupBy("window_end")
-                 .agg(F.sum("n").cast("bigint").alias("n_observations"), F.sum("p").cast("bigint").alias("points_sum"),
-                      F.sum("c").cast("bigint").alias("comments_sum"))
-                 .select((F.col("window_end") - _hours(span_hours)).alias("window_start"), "window_end",
-                         "n_observations", "points_sum", "comments_sum",
-                         (F.col("points_sum") / F.col("n_observations")).alias("avg_points"),
-                         (F.col("comments_sum") / F.col("n_observations")).alias("avg_comments")))
-        results.put(stats, epoch)
+        fresh, _ = _store_new_observations(batch, feeds, store, epoch)
+        hours.upsert(fresh.groupBy("hour").agg(
+            F.count(F.lit(1)).alias("n_observations"), F.sum("point_count").alias("points_sum"),
+            F.sum("comment_count").alias("comments_sum")), epoch)
 
     run_until_done(table_stream(spark, source, "feed_posts", max_files_per_trigger),
                    f"{state_root}/checkpoint", handle)
-    return results.latest(["window_end"])
+    return trailing_stats(hours.read(), span_hours)
 
 
 # ---------------------------------------------------------------------------------------------
