@@ -161,12 +161,15 @@ def user_rollup_frame(t: ForumTables) -> DataFrame:
 
 
 def user_rollup_per_feed(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Per snapshot and user: comments on display and their words, written partitioned by feed."""
+    """Per snapshot and user: comments on display and their words, written partitioned by feed.
+
+    Small feeds share a task and a large one is spread over several, so files keep to the session's advisory partition size.
+    """
     from forumlens.session import scratch_path
 
     path = out_path or scratch_path(spark, "user_rollup_per_feed")
     (user_rollup_frame(load_tables(spark, data_dir))
-     .repartition("feed_id").write.mode("errorifexists").partitionBy("feed_id").parquet(path))
+     .hint("rebalance", "feed_id").write.mode("errorifexists").partitionBy("feed_id").parquet(path))
     return spark.read.parquet(path).select(F.col("feed_id").cast("bigint"), "username", "comment_count",
                                            "word_count")
 
