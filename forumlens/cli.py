@@ -4,7 +4,7 @@
     python -m forumlens.cli backup --data DIR --out DIR           (weekly)
 
 Both use the session the cluster provides (or a local one) and are safe to rerun: the load
-skips batches already committed and resumes half-done ones; each backup goes to its own folder
+parses only pages that have come since the last one and resumes half-done batches; each backup goes to its own folder
 named by the export time.
 """
 
@@ -14,7 +14,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from forumlens.plans.ingest import ingest_pages
+from forumlens.plans.ingest import ingest_new_pages
 from forumlens.plans.maintenance import backup_export
 from forumlens.sources.tables import read_table
 from forumlens.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def main(argv=None) -> None:
             wh = Warehouse.create_from(spark, args.data, args.warehouse)
         elif not (wh.exists(wh.path("_base")) or wh.exists(wh.path("feeds", "base"))):
             raise SystemExit(f"{args.warehouse} is not a warehouse")
-        ingest_pages(wh, read_table(spark, args.data, "raw_pages")).show()
+        ingest_new_pages(wh, read_table(spark, args.data, "raw_pages")).show()
     else:
         backup_export(spark, args.data, args.out).show()
 

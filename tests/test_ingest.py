@@ -5,6 +5,7 @@ import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumlens import cli
 from forumlens.operators.extract import extract_comments
@@ -157,6 +158,28 @@ def test_single_steps_append_what_a_batch_load_does(spark, sf0001):
     assert _snapshot(steps) == _snapshot(full)
 
 
+def test_regular_loads_parse_new_pages_only(spark, sf0001, monkeypatch):
+    """Four loads, of which the second cuts a crawl in two and the last brings a page of an early crawl."""
+    pages = load_tables(spark, sf0001).raw_pages.where("fetched_at is not null").dropDuplicates(["page_id"]).checkpoint()
+    order = [r["page_id"] for r in pages.orderBy("fetched_at", "page_id").select("page_id").collect()]
+    half, most = len(order) // 2, len(order) - len(order) // 4
+    seen = []
+    write = ig.write_batch
+    monkeypatch.setattr(ig, "write_batch", lambda wh, part, *args, **named: (seen.append(part.count()), write(wh, part, *args, **named)))
+    wh = Warehouse.create_from(spark, sf0001, tempfile.mkdtemp(prefix="wh-new-") + "/wh")
+    late = order[half // 2]
+    for known in (order[:half], order[:most], order[:most], order):
+        part = pages.where(F.col("page_id").isin([i for i in known if i != late or known is order]))
+        counts = {r["table_name"]: r["rows_added"] for r in ig.ingest_new_pages(wh, part).collect()}
+        if len(seen) == 2:
+            assert sum(seen) == half - 1 and counts["feeds"] > 0
+    assert sum(seen[2:-1]) < most
+    monkeypatch.undo()
+    full = Warehouse.create_from(spark, sf0001, tempfile.mkdtemp(prefix="wh-full-") + "/wh")
+    ig.ingest_pages(full, pages)
+    assert _snapshot(wh) == _snapshot(full)
+
+
 def test_command_line_load(spark, sf0001, capsys):
     root = tempfile.mkdtemp(prefix="wh-cli-")
     with pytest.raises(SystemExit, match="not a warehouse"):
