@@ -7,7 +7,8 @@ filed under each choice of the blocks that could agree, fingerprints filed alike
 bit, and the links that hold are joined into components.
 
 Exact copies share one fingerprint and are filed once.  Of a set filed alike only a spanning tree of
-links is kept, never all pairs.
+links is kept, never all pairs.  Where too many fingerprints are filed alike, the same is done again with
+the bits in which they may still differ: these are cut into blocks, too, so the sets become small.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 BLOCKS = 6
 FILED_PER_GROUP = 400_000
+# More fingerprints than this differ in at least 13 bits, enough to cut into blocks.
+LARGE_SET = 1 << 12
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -59,13 +62,28 @@ def with_fingerprints(rows: DataFrame, text: str = "text", shingle_words: int =
     return rows.mapInArrow(run, T.StructType([*kept, T.StructField("fp", T.LongType())]))
 
 
-def block_masks(max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> np.ndarray:
-    """One bit mask for each choice of the blocks in which two close fingerprints may agree."""
-    edges = [round(64 * i / blocks) for i in range(blocks + 1)]
-    block = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
+def block_masks(max_bits: int = MAX_BITS, blocks: int = BLOCKS, bits: int = (1 << 64) - 1) -> np.ndarray:
+    """One bit mask for each choice of the blocks of ``bits`` in which two close fingerprints may agree."""
+    places = [1 << i for i in range(64) if bits >> i & 1]
+    edges = [round(len(places) * i / blocks) for i in range(blocks + 1)]
+    block = [sum(places[a:b]) for a, b in zip(edges, edges[1:])]
     return np.array([sum(c) for c in combinations(block, blocks - max_bits)], np.uint64)
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One link from each fingerprint to the smallest one that the links (a, b) join it to."""
+    nodes, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = at[:len(a)], at[len(a):]
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    others = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[root[others]], nodes[others]
+
+
 def close_links(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all fingerprints filed under one key and reachable there over at most ``max_bits`` bits."""
     order = np.lexsort((fps, keys))
@@ -82,6 +100,11 @@ def close_links(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.nd
         found.append((fps[i], fps[i + step]))
     for begin, size in zip(begins[sizes > 16], sizes[sizes > 16]):
         left = fps[begin:begin + size]
+        if size > LARGE_SET:
+            differing = int(np.bitwise_or.reduce(left ^ left[0]))
+            links = [close_links(left & mask, left, max_bits) for mask in block_masks(max_bits, 2 * max_bits, differing)]
+            found.append(spanning_links(*(np.concatenate(side) for side in zip(*links))))
+            continue
         reached = []
         while len(left):
             at = reached.pop() if reached else left[0]
@@ -98,16 +121,42 @@ def close_links(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.nd
 def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> DataFrame:
     """Links (a, b) between distinct fingerprints ``fp`` whose components are those of all close pairs."""
     masks = block_masks(max_bits, blocks)
+    finer = [mask | block_masks(max_bits, blocks, ~int(mask) & (1 << 64) - 1) for mask in masks]
     groups = fps.count() * len(masks) // FILED_PER_GROUP + 1
 
+    def keys(fp, masks):
+        for i, mask in enumerate(masks):
+            yield mixed((fp & mask) + np.uint64(i))
+
+    def count(batches):
+        filed = np.zeros(groups, np.int64)
+        for batch in batches:
+            for key in keys(batch["fp"].to_numpy(zero_copy_only=False).view(np.uint64), masks):
+                np.add.at(filed, (key % np.uint64(groups)).astype(np.int64), 1)
+        part = np.flatnonzero(filed)
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(filed[part])], ["part", "n"])
+
+    # Groups hold about as much as planned unless many fingerprints share a key.  At most half of all groups can hold twice that.
+    crowded = {} if groups == 1 else dict(map(tuple, (
+        fps.select("fp").mapInArrow(count, "part int, n long").groupBy("part").agg(F.sum("n").alias("n"))
+        .where(F.col("n") > 2 * FILED_PER_GROUP).collect())))
+    split = np.array(sorted(crowded), np.int64)
+    more = sum(crowded.values()) * len(masks) // FILED_PER_GROUP + 1
+
     def file(batches):
+        def filed(key, part, fp):
+            return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(fp.view(np.int64))],
+                                              ["part", "key", "fp"])
+
         for batch in batches:
             fp = batch["fp"].to_numpy(zero_copy_only=False).view(np.uint64)
-            for i, mask in enumerate(masks):
-                key = mixed((fp & mask) + np.uint64(i))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((key % np.uint64(groups)).astype(np.int32)), pa.array(key.view(np.int64)), batch["fp"]],
-                    ["part", "key", "fp"])
+            for key, within in zip(keys(fp, masks), finer):
+                part = key % np.uint64(groups)
+                again = np.isin(part.astype(np.int64), split)
+                yield filed(key[~again], part[~again], fp[~again])
+                if again.any():
+                    for key in keys(fp[again], within):
+                        yield filed(key, key % np.uint64(more) + np.uint64(groups), fp[again])
 
     def compare(table):
         a, b = close_links(*(table[c].to_numpy().view(np.uint64) for c in ("key", "fp")), max_bits)

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -158,6 +159,38 @@ def test_near_duplicates(spark, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("filed_per_group", [400_000, 1_000])
+def test_near_duplicates_among_many_that_share_blocks(spark, monkeypatch, filed_per_group):
+    """7,000 fingerprints agree in half of their bits, where sets are cut again, within a task or before."""
+    monkeypatch.setattr(simhash, "FILED_PER_GROUP", filed_per_group)
+    rng = np.random.default_rng(2)
+    fps = rng.integers(0, 1 << 32, 5000, dtype=np.uint64) + np.uint64(0xABCD << 48)
+    near = fps[:2000] ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (3, 2000), dtype=np.uint64), axis=0)
+    fps = np.unique(np.concatenate((fps, near)))
+    want = np.arange(len(fps))
+    close = [np.flatnonzero(np.bitwise_count(fps ^ fp) <= 3) for fp in fps]
+    while True:
+        low = np.array([want[c].min() for c in close])
+        if (low == want).all():
+            break
+        want = low
+    links = simhash.fingerprint_links(spark.createDataFrame([(x,) for x in fps.view(np.int64).tolist()], "fp long"))
+    a, b = (np.array(side, np.int64).view(np.uint64) for side in zip(*links.collect()))
+    assert (np.bitwise_count(a ^ b) <= 3).any()
+    low, high = simhash.spanning_links(a, b)
+    found = np.arange(len(fps))
+    found[np.searchsorted(fps, high)] = np.searchsorted(fps, low)
+    assert (found == want).all()
+
+
+def test_fingerprints_are_the_majority_of_shingle_hashes():
+    for text in ("Éa B c d e", "one", "a b", "x y z x y z x y z", "  a\tb\x0bC\nd "):
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text))
+        size = min(3, len(words))
+        hashes = [xxhash.xxh64(" ".join(words[i:i + size]).encode(), seed=42).intdigest() for i in range(len(words) - size + 1)]
+        assert simhash.fingerprint(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_near_duplicates_of_odd_texts(odd):
     found = {(r.doc_id, r.fp): r.component_id for r in simhash.near_duplicates(odd).select("doc_id", "fp", "component_id").collect()}
     assert found[(1, 0)] == found[(2, 0)] == found[(3, 0)] == found[(None, 0)] == 1
