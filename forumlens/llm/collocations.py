@@ -47,6 +47,12 @@ def _language_hash(names: list[str]) -> np.ndarray:
     return out
 
 
+def _within_language(lang_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys of words that differ by language.  The two hashes take different ways into a key, as a word can be the name of a
+    language: "es" in German texts is not "de" in Spanish ones."""
+    return mixed(mixed(lang_hashes) + hashes)
+
+
 def _runs(batch: pa.RecordBatch):
     """Per run of texts: bytes, words, their hashes, the names and hashes of the words' languages, and to which piece of text
     each word belongs."""
@@ -65,7 +71,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             for data, words, hashes, langs, lang_hashes, _ in _runs(batch):
-                _, at, n = np.unique(mixed(hashes ^ lang_hashes), return_index=True, return_counts=True)
+                _, at, n = np.unique(_within_language(lang_hashes, hashes), return_index=True, return_counts=True)
                 text, rows = data.tobytes(), words.rows()[at].tolist()
                 found = [text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -95,7 +101,7 @@ def _pair_counts(texts: DataFrame, words: DataFrame, min_count: int) -> DataFram
                 bit = (hashes.view(np.int64) % FILTER_BITS).astype(np.uint32)
                 frequent = (known.value[bit >> 5] >> (bit & 31)) & 1 == 1
                 at = np.flatnonzero(frequent[:-1] & frequent[1:] & (pieces[:-1] == pieces[1:]))
-                key = mixed(mixed(hashes[at] ^ lang_hashes[at]) + hashes[at + 1])
+                key = mixed(_within_language(lang_hashes[at], hashes[at]) + hashes[at + 1])
                 _, first, n = np.unique(key, return_index=True, return_counts=True)
                 at = at[first]
                 yield pa.RecordBatch.from_arrays(

@@ -50,6 +50,16 @@ def test_equals_counts_of_all_phrases(spark, monkeypatch, trie_phrases):
     assert sorted(tuple(r) for r in found.collect()) == phrases_by_hand(rows, 8, 30)
 
 
+def test_words_that_are_names_of_languages(spark):
+    """Made-up texts in which each language's name is a word of its own texts and of the others'."""
+    chance = random.Random(3)
+    names = ["de", "es", "en", "fr", "und"]
+    rows = [(chance.choice([*names[:4], None]), " ".join(chance.choices([*names, "la", "ist"], k=40))) for _ in range(100)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    found = collocations.collocations(docs, min_count=5, top=50)
+    assert sorted(tuple(r) for r in found.collect()) == phrases_by_hand(rows, 5, 50)
+
+
 def test_trie_finds_exactly_its_phrases():
     chance = random.Random(1)
     phrases = sorted({" ".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(6000)})
