@@ -75,6 +75,26 @@ def test_parents_on_built_threads(spark):
     assert [pos[c] for c in (100, 107, 200, 204, 300, 302, 519)] == [1, 8, 9, 13, 1, 3, 120]
 
 
+def test_replies_without_a_place_have_no_parent(spark):
+    hour = dt.datetime(2026, 1, 1, 10)
+    rows = spark.createDataFrame([
+        (hour, 7, None, 1, 1, 0), (hour, 7, None, 2, 2, 1),      # a page without a number
+        (hour, 7, 1, 1, 3, 1), (hour, 7, 1, 2, 4, -1), (hour, 7, 1, 3, 5, None), (hour, 7, 1, 4, None, 1),
+        (None, 7, 1, 1, 6, 0), (None, 7, 1, 2, 7, 1),
+        (hour, None, 1, 1, 8, 0), (hour, None, 1, 2, 9, 1),
+    ], "crawl_hour timestamp, post_id bigint, page_no int, position int, comment_id bigint, level int")
+    found = ig.nearest_parents(rows)
+    assert found.columns == ["crawl_hour", "comment_id", "post_id", "level", "parent_comment"]
+    # Comments on a page without a number count as the first ones of the thread.
+    assert sorted(map(repr, found.collect())) == sorted(repr(r) for r in rows.select(
+        "crawl_hour", "comment_id", "post_id", "level", F.when(F.col("comment_id") == 3, 1).alias("parent_comment")).collect())
+
+
+def test_parents_are_looked_up_without_parsing_pages_again(spark, odd_dir):
+    plan = ig.resolve_comment_parents(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "FileScan" not in plan
+
+
 def test_first_parents_match_brute_force(spark, sf001, crawl_rows):
     want = {}
     for thread in _threads(crawl_rows).values():
