@@ -10,7 +10,7 @@ import datetime as dt
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.operators.tree import with_replies
@@ -27,37 +27,53 @@ def _lacks(rows: DataFrame, column: str, kept: DataFrame, key: str, reason: str)
         "reason", F.coalesce("reason", F.when(F.col("__found").isNull(), reason))).drop("__key", "__found")
 
 
-def checked_tables(spark: SparkSession, data_dir: str, folder: str) -> None:
+def checked_tables(spark: SparkSession, data_dir: str, folder: str) -> list[tuple[str, int, int, int]]:
     """Write each stored table's distinct rows below ``folder``, with a ``reason`` for those that cannot be kept.
 
     Such are posts of an unknown type, and rows that refer to one that isn't kept: so a comment takes along its replies at any
-    depth, and all their observations.  Replies in a circle are kept.
+    depth, and all their observations.  Replies in a circle are kept.  Returns for each table its name and the numbers of rows
+    read, rejected and kept, which are counted while the rows are written.
     """
-    t = load_tables(spark, data_dir)
-
-    def written(name: str, rows: DataFrame) -> DataFrame:
-        rows.select(*SCHEMAS[name].fieldNames(), "reason").write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}").where("reason is null")
+    t, counts = load_tables(spark, data_dir), {}
 
     def distinct(name: str) -> DataFrame:
-        return t.table(name).distinct().withColumn("reason", F.lit(None).cast("string"))
+        rows = t.table(name).groupBy(*SCHEMAS[name].fieldNames()).agg(F.count("*").alias("copies"))
+        return rows.withColumn("reason", F.lit(None).cast("string"))
 
-    feeds = written("feeds", distinct("feeds"))
-    known_type = F.coalesce(F.col("type").isin(*POST_TYPES), F.lit(False))
-    posts = written("posts", distinct("posts").withColumn("reason", F.when(~known_type, "unknown type")))
+    def written(name: str, rows: DataFrame, *more: str) -> DataFrame:
+        counts[name] = Observation()
+        rows = rows.observe(counts[name], F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count("reason").alias("rejected"),
+                            F.count("*").alias("distinct"))
+        rows.select(*SCHEMAS[name.lstrip("_")].fieldNames(), "reason", *more).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
-    rows = _lacks(distinct("comments"), "post_id", posts, "id", "no post")
-    answered = rows.where("parent_comment is not null")
-    rows = _lacks(answered, "parent_comment", t.comments, "id", "no parent").unionByName(rows.where("parent_comment is null"))
-    rows.write.parquet(f"{folder}/_comments")
-    rows = spark.read.parquet(f"{folder}/_comments")
-    gone = with_replies(rows.select("id", F.col("parent_comment").alias("parent")), rows.where("reason is not null").select("id"))
-    comments = written("comments", rows.join(gone.withColumn("gone", F.lit("no parent")), "id", "left").withColumn(
-        "reason", F.coalesce("reason", "gone")))
+    def kept(rows: DataFrame) -> DataFrame:
+        return rows.where("reason is null")
+
+    feeds = kept(written("feeds", distinct("feeds")))
+    known_type = F.coalesce(F.col("type").isin(*POST_TYPES), F.lit(False))
+    posts = kept(written("posts", distinct("posts").withColumn("reason", F.when(~known_type, "unknown type"))))
+
+    # What is lost follows from the links alone, so the texts of comments are dealt out once, to find repeated rows.
+    rows = written("_comments", distinct("comments"), "copies")
+    links = rows.select("id", "post_id", "parent_comment")
+    homeless = links.join(posts.select(F.col("id").alias("post_id")), "post_id", "left_anti")
+    orphans = links.where("parent_comment is not null").join(links.select(F.col("id").alias("parent_comment")), "parent_comment", "left_anti")
+    homeless.withColumn("homeless", F.lit(True)).unionByName(orphans.withColumn("homeless", F.lit(False))).write.parquet(f"{folder}/_faults")
+    faults = (spark.read.parquet(f"{folder}/_faults").groupBy(*(F.col(c).alias(f"lost_{c}") for c in links.columns))
+              .agg(F.when(F.bool_or("homeless"), "no post").otherwise("no parent").alias("fault")))
+    with_replies(links.select("id", F.col("parent_comment").alias("parent")), faults.select(F.col("lost_id").alias("id"))).withColumn(
+        "gone", F.lit("no parent")).write.parquet(f"{folder}/_gone")
+    at_fault = [rows[c].eqNullSafe(faults[f"lost_{c}"]) for c in links.columns]
+    comments = kept(written("comments", rows.join(faults, at_fault, "left").join(spark.read.parquet(f"{folder}/_gone"), "id", "left")
+                            .withColumn("reason", F.coalesce("fault", "gone"))))
 
     written("feed_posts", _lacks(_lacks(distinct("feed_posts"), "feed_id", feeds, "feed_id", "no snapshot"), "post_id", posts, "id", "no post"))
     written("feed_comments", _lacks(_lacks(distinct("feed_comments"), "feed_id", feeds, "feed_id", "no snapshot"),
                                     "comment_id", comments, "id", "no comment"))
+    found = {name: seen.get for name, seen in counts.items()}
+    found["comments"]["read"] = found["_comments"]["read"]
+    return [(name, found[name]["read"], found[name]["rejected"], found[name]["distinct"] - found[name]["rejected"]) for name in STORED_TABLES]
 
 
 def load_catalog_tables(spark: SparkSession, data_dir: str, database: str = "forum", location: str | None = None) -> DataFrame:
@@ -68,15 +84,13 @@ def load_catalog_tables(spark: SparkSession, data_dir: str, database: str = "for
     they get ``catalog:<database>`` as their data folder.
     """
     folder = scratch_path(spark, "catalog") if location is None else f"{location.rstrip('/')}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    checked_tables(spark, data_dir, f"{folder}/checked")
-    source, counts, rejected = load_tables(spark, data_dir), [], None
-    for name in STORED_TABLES:
+    counts, rejected = [], None
+    for name, read, lost, kept in checked_tables(spark, data_dir, f"{folder}/checked"):
         checked = spark.read.parquet(f"{folder}/checked/{name}")
         checked.where("reason is null").drop("reason").write.parquet(f"{folder}/{name}")
         bad = checked.where("reason is not null").select(
             F.lit(name).alias("table_name"), "reason", F.to_json(F.struct(*SCHEMAS[name].fieldNames())).alias("row"))
         rejected = bad if rejected is None else rejected.unionByName(bad)
-        read, kept, lost = source.table(name).count(), spark.read.parquet(f"{folder}/{name}").count(), bad.count()
         counts.append((name, read, read - kept - lost, lost, kept))
     rejected.write.parquet(f"{folder}/rejected_rows")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -8,7 +8,7 @@ import pytest
 from forumlens.operators.tree import with_replies
 from forumlens.plans import catalog, period_stats
 from forumlens.plans.maintenance import backup_export
-from forumlens.sources.tables import SCHEMAS, STORED_TABLES, read_table
+from forumlens.sources.tables import SCHEMAS, STORED_TABLES, ForumTables, read_table
 
 
 def write_tables(spark, folder, **rows):
@@ -52,6 +52,32 @@ def test_rejects_what_refers_to_rejected_rows(spark, tmp_path):
     assert reasons == {3: "no post", 9: "no post", 4: "no parent", 5: "no parent", 6: "no parent"}
 
 
+def test_repeated_ids_and_missing_values(spark, tmp_path):
+    comments = [{"id": i, "post_id": p, "parent_comment": q, "content": c} for i, p, q, c in [
+        (1, 10, None, "a"), (1, 99, None, "b"), (2, 10, 1, None), (3, None, None, "c"), (None, 99, 77, "d"), (None, 10, 77, "e"),
+        (None, 10, None, "f"), (4, 10, None, None), (4, 10, None, None), (4, 10, None, "g"), (5, 10, 4, ""), (6, 99, 77, "h")]]
+    write_tables(spark, tmp_path, posts=[{"id": 10, "type": "ask"}, {"id": None, "type": "ask"}, {"id": 12, "type": None}], comments=comments)
+    found = {r[0]: tuple(r[1:]) for r in catalog.load_catalog_tables(spark, str(tmp_path), "gaps_forum").collect()}
+    nothing = (0, 0, 0, 0)
+    assert found == {"feeds": nothing, "posts": (3, 0, 1, 2), "comments": (12, 1, 7, 4), "feed_posts": nothing, "feed_comments": nothing}
+    rows = [json.loads(r["row"]) | {"why": r["reason"]} for r in spark.table("gaps_forum.rejected_rows").where("table_name = 'comments'").collect()]
+    assert {(r.get("id"), r.get("content"), r["why"]) for r in rows} == {
+        (1, "a", "no parent"), (1, "b", "no post"), (2, None, "no parent"), (3, "c", "no post"), (None, "d", "no post"),
+        (None, "e", "no parent"), (6, "h", "no post")}
+
+
+def test_every_table_is_taken_from_its_source_once(spark, odd_dir, monkeypatch):
+    taken = []
+
+    class Source(ForumTables):
+        def __getattribute__(self, name):
+            taken.extend([name] if name in STORED_TABLES else [])
+            return super().__getattribute__(name)
+    monkeypatch.setattr(catalog, "load_tables", Source)
+    catalog.load_catalog_tables(spark, odd_dir, "once_forum")
+    assert sorted(taken) == sorted(STORED_TABLES)
+
+
 def test_loading_again_and_reading_by_name(spark, odd_dir, monkeypatch):
     first = catalog.load_catalog_tables(spark, odd_dir, "odd_forum").collect()
     before = contents(spark, "catalog:odd_forum")
