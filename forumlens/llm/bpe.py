@@ -94,7 +94,8 @@ def _encode_column(codec: BytePairCodec, column) -> pa.Array:
 
 
 def _decode_column(codec: BytePairCodec, column) -> pa.Array:
-    return pa.array([codec.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in column], pa.binary())
+    # NumPy hands over a document's ids at once; Arrow would make an object of its own for each id first.
+    return pa.array([codec.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in column], pa.binary())
 
 
 def _replaced(df: DataFrame, old: str, new: str, new_type, ranks: bytes, convert) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each operation against a brute-force version or an exact round trip, on small rows that include odd ones."""
 
+import base64
 import hashlib
 import os
 import re
@@ -232,6 +233,14 @@ def test_byte_pair_codec(odd, empty):
     assert bpe.token_digests(empty).count() == 0
 
 
+def test_decoding_of_missing_and_empty_ids(spark):
+    tokens = spark.createDataFrame([(1, None), (2, []), (3, [0, 1, 0]), (4, [1])], "doc_id long, ids array<int>").coalesce(1)
+    found = {r.doc_id: (r.ids, bytes(r.decoded)) for r in bpe.decoded(tokens).collect()}
+    with open(bpe.rank_file(), "rb") as f:
+        first, second = (base64.b64decode(line.split()[0]) for line in f.readlines()[:2])
+    assert found == {1: (None, b""), 2: ([], b""), 3: ([0, 1, 0], first + second + first), 4: ([1], second)}
+
+
 def test_token_records(odd, empty, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
